@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mulewatch.plans import geo, salary, temporal
 from mulewatch.plans import txn_features as txf
 from mulewatch.session import ensure_utc
 from mulewatch.sources.tables import Tables
@@ -76,3 +77,128 @@ def txn_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole per-account transaction feature table."""
     return txf.txn_feature_table(enriched_rows(spark, data_dir), parsed_rows(spark, data_dir))
+
+
+def enriched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched row count per account (the account set of the transaction features)."""
+    return enriched_rows(spark, data_dir).groupBy("account_id").count().withColumnRenamed("count", "txn_count")
+
+
+# --- temporal ---------------------------------------------------------------
+
+def activity_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account first and last time, row count and active span."""
+    return temporal.activity_bounds(parsed_rows(spark, data_dir))
+
+
+def dormancy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account longest silence, its share of the span and the reactivation flag."""
+    return temporal.dormancy_gap(parsed_rows(spark, data_dir))
+
+
+def around_mobile_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account activity before and after the last mobile-number update."""
+    t = _tables(spark, data_dir)
+    return temporal.around_mobile_update(_parse(t.transactions), t.accounts)
+
+
+def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and amount per account and calendar month."""
+    return temporal.monthly_activity(parsed_rows(spark, data_dir))
+
+
+def peak_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account busiest run of three observed months."""
+    return temporal.peak_window(temporal.monthly_activity(parsed_rows(spark, data_dir)))
+
+
+def suspicious_window_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account suspicious window from the peak months and the mobile update."""
+    t = _tables(spark, data_dir)
+    parsed = _parse(t.transactions)
+    return temporal.suspicious_window_peak(
+        temporal.activity_bounds(parsed), temporal.peak_window(temporal.monthly_activity(parsed)),
+        temporal.around_mobile_update(parsed, t.accounts), t.accounts)
+
+
+def temporal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole per-account temporal feature table."""
+    t = _tables(spark, data_dir)
+    return temporal.temporal_feature_table(_parse(t.transactions), t.accounts)
+
+
+def temporal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dormancy, spike and window counts among positives and all accounts."""
+    t = _tables(spark, data_dir)
+    return temporal.temporal_report(temporal.temporal_feature_table(_parse(t.transactions), t.accounts),
+                                    t.train_labels)
+
+
+# --- location ---------------------------------------------------------------
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return geo.location_cells(t.transactions, t.transactions_additional)
+
+
+def location_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted two-decimal grid cells per account."""
+    return _cells(spark, data_dir)
+
+
+def location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account geo count, distinct cells, entropy and home cell."""
+    return geo.location_profile(_cells(spark, data_dir))
+
+
+def distance_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account largest and mean distance of visited cells from home."""
+    return geo.distance_from_home(_cells(spark, data_dir))
+
+
+def geo_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account largest distance between two of its most used cells."""
+    return geo.geo_spread(_cells(spark, data_dir))
+
+
+def geo_txn_ratio_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location features for every account with transactions."""
+    return geo.geo_feature_table(enriched_counts(spark, data_dir), _cells(spark, data_dir))
+
+
+def geo_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole per-account location feature table."""
+    return geo.geo_feature_table(enriched_counts(spark, data_dir), _cells(spark, data_dir))
+
+
+def geo_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with a spread above 500 km, per label."""
+    feats = geo.geo_feature_table(enriched_counts(spark, data_dir), _cells(spark, data_dir))
+    return geo.geo_wide_report(feats, _tables(spark, data_dir).train_labels)
+
+
+# --- recurring credits and pass-through -------------------------------------
+
+def monthly_large_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month, the large credits that could be salary."""
+    return salary.monthly_large_credits(parsed_rows(spark, data_dir))
+
+
+def salary_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account salary months, day regularity and the salary flag."""
+    return salary.salary_pattern(salary.monthly_large_credits(parsed_rows(spark, data_dir)))
+
+
+def post_salary_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits right after salary credits, drain ratio and mule signal."""
+    return salary.post_salary_drain(parsed_rows(spark, data_dir))
+
+
+def salary_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole per-account recurring-credit feature table."""
+    return salary.salary_feature_table(parsed_rows(spark, data_dir))
+
+
+def rapid_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, money credited and debited again within 24 hours."""
+    return salary.rapid_passthrough(parsed_rows(spark, data_dir))

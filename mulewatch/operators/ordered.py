@@ -1,105 +1,101 @@
 """Order-dependent aggregates that stay balanced when one key is huge.
 
 A window ``partitionBy(key).orderBy(value)`` sends every row of a key to one
-task. When one account holds a third of all rows that task does a third of the
-work alone. The operators here range-partition on ``(key, order)`` instead, so
-a hot key is cut into many contiguous slices, each handled by its own task.
-Each slice is summarised (row count, first and last value); a window over the
-small summary table then stitches the slices back together per key. The
-results are exact, not sampled.
-
-Shuffles: one range exchange of the narrowed rows (key, order, weight), one
-hash exchange on (slice, key) for the in-slice window, and small exchanges on
-the per-slice summaries.
+task. When one account holds a third of all rows, that task does a third of
+the work alone. The operators here cut each key into *slices* with a
+deterministic, order-preserving expression of the ordering column (an hour
+bucket of a time, a log-scale bucket of an amount). Rows are then handled per
+``(slice, key)``, which hash-partitions a hot key over many tasks. A small
+per-slice summary, windowed over each key's slices in slice order, stitches
+the pieces back together. Results are exact.
+
+Because slices come from the data itself (not from sampled range bounds),
+the same row always lands in the same slice, so summaries can be joined back
+to rows safely, also when a task is retried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SliceFn = Callable[[Column], Column]
+
 _SLICE = "_slice"
+HOUR = 3600
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def time_slice(seconds: int = HOUR) -> SliceFn:
+    """Slice epoch-second values into buckets of ``seconds``."""
+    return lambda c: F.floor(c / F.lit(seconds))
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_partitions: int | None) -> DataFrame:
-    """Range-partition on keys + order and tag each row with its slice number.
+def value_slice(per_e: int = 64) -> SliceFn:
+    """Order-preserving log-scale buckets for any real value.
 
-    Slice numbers follow range order, so slice i of a key holds only values
-    that sort before those of slice i + 1.
+    ``sign(v) * floor(log1p(|v|) * per_e)``: about ``per_e`` buckets per
+    factor e of magnitude, non-decreasing in ``v``.
     """
-    n = _partitions(df, num_partitions)
-    return (df.repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
-              .withColumn(_SLICE, F.spark_partition_id()))
+    return lambda c: (F.signum(c) * F.floor(F.log1p(F.abs(c)) * F.lit(per_e))).cast("long")
 
 
-def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      weight: str | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Add ``pos_before`` and ``key_total`` to every row.
+def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None,
+                    slice_fn: SliceFn | None = None) -> DataFrame:
+    """Exact median of ``value`` per key over non-null values.
 
-    ``pos_before`` is the total weight (1 per row when ``weight`` is None) of
-    the rows of the same key that come strictly earlier in ``order``;
-    ``key_total`` is the key's total weight. Rows that tie on ``order`` are
-    placed in an arbitrary but fixed sequence, so callers that need a defined
-    result under ties either aggregate ties first or use only tie-invariant
-    quantities (such as the value found at a position).
+    For an even count it is the mean of the two middle values. One row per
+    key with at least one non-null value. Ties are first counted per
+    ``(key, value)`` (map-side combined), so repeated values cost nothing;
+    only the slices that hold a middle position are ordered.
     """
-    keys, order = list(keys), list(order)
-    w = F.col(weight).cast("double") if weight else F.lit(1).cast("long")
-    sliced = _sliced(df.withColumn("_w", w), keys, order, num_partitions)
-
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_local_before", F.coalesce(F.sum("_w").over(in_slice), F.lit(0)))
+    keys = list(keys)
+    alias = alias or f"median_{value}"
+    slice_fn = slice_fn or value_slice()
+    counts = (df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn(_SLICE, slice_fn(F.col("_v"))))
 
-    per_slice = sliced.groupBy(_SLICE, *keys).agg(F.sum("_w").alias("_slice_w"))
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = counts.groupBy(_SLICE, *keys).agg(F.sum("_c").alias("_sc"))
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = (per_slice
-                 .withColumn("_slice_before", F.coalesce(F.sum("_slice_w").over(earlier_slices), F.lit(0)))
-                 .withColumn("key_total", F.sum("_slice_w").over(Window.partitionBy(*keys)))
-                 .drop("_slice_w"))
+                 .withColumn("_before", F.coalesce(F.sum("_sc").over(earlier), F.lit(0)))
+                 .withColumn("_n", F.sum("_sc").over(Window.partitionBy(*keys))))
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.floor(F.col("_n") / 2)
 
-    return (local.join(per_slice, on=[_SLICE, *keys], how="inner")
-                 .withColumn("pos_before", F.col("_slice_before") + F.col("_local_before"))
-                 .drop(_SLICE, "_w", "_local_before", "_slice_before"))
+    def holds(pos: Column) -> Column:
+        return (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_sc"))
 
+    targets = per_slice.where(holds(lo) | holds(hi)).select(_SLICE, *keys, "_before", "_n")
+    upto = Window.partitionBy(_SLICE, *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cand = (counts.join(targets, on=[_SLICE, *keys], how="inner")
+            .withColumn("_end", F.col("_before") + F.sum("_c").over(upto)))
 
-def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None,
-                    num_partitions: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per key over non-null values.
+    def covers(pos: Column) -> Column:
+        return (F.col("_end") - F.col("_c") <= pos) & (pos < F.col("_end"))
 
-    For an even count it is the mean of the two middle values. One row per
-    key that has at least one non-null value.
-    """
-    keys = list(keys)
-    alias = alias or f"median_{value}"
-    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    pos = ordered_positions(rows, keys, ["_v"], num_partitions=num_partitions)
-    lo = F.floor((F.col("key_total") - 1) / 2)
-    hi = F.floor(F.col("key_total") / 2)
-    middle = pos.where((F.col("pos_before") == lo) | (F.col("pos_before") == hi))
-    return middle.groupBy(*keys).agg(F.avg("_v").alias(alias))
+    picked = cand.groupBy(*keys).agg(F.max(F.when(covers(lo), F.col("_v"))).alias("_lo"),
+                                     F.max(F.when(covers(hi), F.col("_v"))).alias("_hi"))
+    return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(alias))
 
 
 def max_consecutive_gap(df: DataFrame, keys: Sequence[str], order: str, alias: str = "max_gap",
-                        num_partitions: int | None = None) -> DataFrame:
+                        slice_fn: SliceFn | None = None) -> DataFrame:
     """Largest difference between consecutive ``order`` values within each key.
 
     Also returns ``first_value`` and ``last_value`` (smallest and largest
     ``order``). A key with one row, or with all values equal, has gap 0. Nulls
-    in ``order`` are ignored. Arrival order does not matter.
+    in ``order`` are ignored. Arrival order does not matter. ``order`` is an
+    epoch-seconds column unless ``slice_fn`` says otherwise.
     """
     keys = list(keys)
-    rows = df.select(*keys, F.col(order).alias("_t")).where(F.col("_t").isNotNull())
-    sliced = _sliced(rows, keys, ["_t"], num_partitions)
+    slice_fn = slice_fn or time_slice()
+    rows = (df.select(*keys, F.col(order).alias("_t")).where(F.col("_t").isNotNull())
+            .withColumn(_SLICE, slice_fn(F.col("_t"))))
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy("_t")
-    per_slice = (sliced
+    per_slice = (rows
                  .withColumn("_gap", F.col("_t") - F.lag("_t").over(in_slice))
                  .groupBy(_SLICE, *keys)
                  .agg(F.max("_gap").alias("_inner_gap"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
@@ -112,30 +108,51 @@ def max_consecutive_gap(df: DataFrame, keys: Sequence[str], order: str, alias: s
     )
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                   descending: bool = False, num_partitions: int | None = None) -> DataFrame:
-    """Cumulative sums of ``values`` within each key, in ``order``.
+def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, alias: str,
+               slice_fn: SliceFn | None = None) -> DataFrame:
+    """For each row, the ``value`` of the latest row of its key at or before it.
+
+    Rows with a null ``value`` are skipped as sources (an as-of lookup, such
+    as the time of the last credit before each debit). Rows are placed in
+    ``order``, whose first column is sliced by ``slice_fn`` (epoch seconds by
+    default); put a tie-breaking column last in ``order`` when ties matter.
+    Null when nothing precedes.
+    """
+    keys, order = list(keys), list(order)
+    slice_fn = slice_fn or time_slice()
+    sliced = df.withColumn(_SLICE, slice_fn(F.col(order[0])))
+    upto = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local_last", F.last(value, ignorenulls=True).over(upto))
+    src_order = F.when(F.col(value).isNotNull(), F.struct(*[F.col(o) for o in order]))
+    per_slice = sliced.groupBy(_SLICE, *keys).agg(F.max_by(value, src_order).alias("_slice_last"))
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = per_slice.withColumn("_carry_in", F.last("_slice_last", ignorenulls=True).over(earlier))
+    return (local.join(per_slice.select(_SLICE, *keys, "_carry_in"), on=[_SLICE, *keys], how="inner")
+                 .withColumn(alias, F.coalesce(F.col("_local_last"), F.col("_carry_in")))
+                 .drop(_SLICE, "_local_last", "_carry_in"))
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
+                   descending: bool = False, slice_fn: SliceFn | None = None) -> DataFrame:
+    """Cumulative sums of ``values`` within each key, along ``order``.
 
     Expects ``(keys, order)`` to be unique (aggregate ties first). Adds
-    ``<v>_cum`` (inclusive of the row) and ``<v>_total`` for every value
-    column. With ``descending`` the sums run from the largest order value down.
+    ``<v>_cum`` (including the row itself) and ``<v>_total`` for every value
+    column. With ``descending`` the sums run from the largest ``order`` down.
+    ``keys`` may be empty for one global order; the rows are still spread
+    over slices of ``order``.
     """
-    keys, order, values = list(keys), list(order), list(values)
-    sort_cols = []
-    frame = df
-    for o in order:
-        if descending:
-            frame = frame.withColumn(f"_neg_{o}", -F.col(o))
-            sort_cols.append(f"_neg_{o}")
-        else:
-            sort_cols.append(o)
-    sliced = _sliced(frame, keys, sort_cols, num_partitions)
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced
+    keys, values = list(keys), list(values)
+    slice_fn = slice_fn or value_slice()
+    sign = -1 if descending else 1
+    frame = (df.withColumn("_o", F.col(order) * F.lit(sign))
+             .withColumn(_SLICE, slice_fn(F.col("_o"))))
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+    local = frame
     for v in values:
         local = local.withColumn(f"_loc_{v}", F.sum(v).over(in_slice))
 
-    per_slice = sliced.groupBy(_SLICE, *keys).agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
+    per_slice = frame.groupBy(_SLICE, *keys).agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     for v in values:
@@ -147,24 +164,25 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     out = local.join(per_slice, on=[_SLICE, *keys], how="inner")
     for v in values:
         out = out.withColumn(f"{v}_cum", F.col(f"_before_{v}") + F.col(f"_loc_{v}"))
-    drop = [_SLICE] + [f"_loc_{v}" for v in values] + [f"_before_{v}" for v in values]
-    if descending:
-        drop += sort_cols
+    drop = [_SLICE, "_o"] + [f"_loc_{v}" for v in values] + [f"_before_{v}" for v in values]
     return out.drop(*drop)
 
 
 def average_ranks(df: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str],
-                  num_partitions: int | None = None) -> DataFrame:
-    """Average ascending ranks of distinct values with per-value class counts.
+                  slice_fn: SliceFn | None = None) -> DataFrame:
+    """Average ascending ranks of distinct values carrying per-value counts.
 
-    ``df`` has one row per (keys, value) and count columns (for example the
-    positives and negatives holding that value). Adds ``n_tied`` (sum of the
-    counts), ``rank_avg`` (the average 1-based rank the tied rows share) and
-    ``n_total`` per key.
+    ``df`` has one row per (keys, value) and count columns (such as the
+    positives and negatives holding that value). Adds ``n_tied`` (the sum of
+    the counts), ``rank_avg`` (the average 1-based rank the tied rows share)
+    and ``n_total`` per key.
     """
     counts = list(counts)
-    frame = df.withColumn("n_tied", sum((F.col(c) for c in counts[1:]), F.col(counts[0])))
-    tot = running_totals(frame, keys, [value], ["n_tied"], num_partitions=num_partitions)
+    tied = F.col(counts[0])
+    for c in counts[1:]:
+        tied = tied + F.col(c)
+    frame = df.withColumn("n_tied", tied)
+    tot = running_totals(frame, keys, value, ["n_tied"], slice_fn=slice_fn)
     return (tot.withColumn("rank_avg", F.col("n_tied_cum") - F.col("n_tied") + (F.col("n_tied") + 1) / 2.0)
                .withColumnRenamed("n_tied_total", "n_total")
                .drop("n_tied_cum"))
