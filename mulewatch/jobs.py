@@ -9,8 +9,11 @@ shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mulewatch.operators import graph as graph_ops
 from mulewatch.plans import geo, salary, temporal
+from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
 from mulewatch.session import ensure_utc
 from mulewatch.sources.tables import Tables
@@ -202,3 +205,76 @@ def salary_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def rapid_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, money credited and debited again within 24 hours."""
     return salary.rapid_passthrough(parsed_rows(spark, data_dir))
+
+
+# --- money-flow graph -------------------------------------------------------
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gf.flow_edges(_tables(spark, data_dir).transactions)
+
+
+def flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed money-flow edges with total weight and row count."""
+    return _edges(spark, data_dir)
+
+
+def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-node in/out degree and strength."""
+    return gf.node_degrees(_edges(spark, data_dir))
+
+
+def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of every node."""
+    return gf.pagerank(_edges(spark, data_dir))
+
+
+def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local clustering coefficient in the undirected view."""
+    return graph_ops.clustering(gf.weighted(_edges(spark, data_dir)))
+
+
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected components labelled by their smallest node id."""
+    return graph_ops.connected_components(gf.weighted(_edges(spark, data_dir)))
+
+
+def neighbor_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, known-mule neighbours and their share."""
+    return gf.neighbor_label_share(_edges(spark, data_dir), _tables(spark, data_dir).train_labels)
+
+
+def community_mule_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connected component, the mule share among labelled members."""
+    comps = graph_ops.connected_components(gf.weighted(_edges(spark, data_dir)))
+    return gf.community_mule_density(comps.select("node", F.col("component_id").alias("community_id")), _tables(spark, data_dir).train_labels)
+
+
+def avg_neighbor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node, the mean PageRank of its neighbours."""
+    edges = _edges(spark, data_dir)
+    return gf.avg_neighbor_pagerank(edges, gf.pagerank(edges))
+
+
+def _account_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsed_rows(spark, data_dir).select("account_id").distinct()
+
+
+def graph_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph features for every account with transactions."""
+    t = _tables(spark, data_dir)
+    return gf.graph_account_features(_account_spine(spark, data_dir), _edges(spark, data_dir), t.train_labels)
+
+
+def graph_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole per-account money-flow graph feature table."""
+    return graph_account_features(spark, data_dir)
+
+
+def graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph size, components and the mule rate in high-mule communities."""
+    t = _tables(spark, data_dir)
+    edges = _edges(spark, data_dir)
+    comps = graph_ops.connected_components(gf.weighted(edges))
+    part = comps.select("node", F.col("component_id").alias("community_id"))
+    feats = gf.graph_account_features(_account_spine(spark, data_dir), edges, t.train_labels, part)
+    return gf.graph_report(edges, comps, feats, t.train_labels)

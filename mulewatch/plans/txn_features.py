@@ -247,3 +247,68 @@ select account_id, count(*) as txn_count, sum(abs_amt) as total_abs_amt, avg(abs
   min(ts_epoch) as first_ts, max(ts_epoch) as last_ts
 from ({ENRICHED_SQL}) e group by account_id
 """
+
+TXN_PATTERN_COUNTS_SQL = f"""
+select account_id,
+  count(case when abs_amt >= 45000 and abs_amt < 50000 then 1 end) as near_50k_count,
+  count(case when abs_amt > 0 and abs_amt % 1000 = 0 then 1 end) as round_1k_count,
+  count(case when abs_amt > 0 and abs_amt % 5000 = 0 then 1 end) as round_5k_count,
+  count(case when abs_amt > 0 and abs_amt % 10000 = 0 then 1 end) as round_10k_count,
+  count(case when hour(ts) >= 22 or hour(ts) <= 6 then 1 end) as night_count,
+  count(case when channel in ('UPC', 'UPD') then 1 end) as upi_count,
+  count(case when lower(trim(transaction_sub_type, ' ' || chr(9))) = 'cash' then 1 end) as cash_count,
+  count(case when day(ts) >= 28 or day(ts) <= 3 then 1 end) as month_edge_count,
+  count(case when txn_type = 'C' and abs_amt >= 50000 then 1 end) as large_credit_count,
+  count(case when txn_type = 'D' and abs_amt >= 50000 then 1 end) as large_debit_count
+from ({ENRICHED_SQL}) e group by account_id
+"""
+
+BALANCE_STATS_SQL = f"""
+select account_id, min(balance_after_transaction) as bal_min, max(balance_after_transaction) as bal_max,
+  avg(balance_after_transaction) as bal_mean, stddev_samp(balance_after_transaction) as bal_std,
+  arg_max(balance_after_transaction, (ts_epoch, transaction_id))
+    filter (where balance_after_transaction is not null) as bal_last
+from ({ENRICHED_SQL}) e group by account_id
+"""
+
+COUNTERPARTY_SPLIT_SQL = f"""
+select account_id,
+  count(distinct case when txn_type = 'C' then counterparty_id end) as n_credit_cp,
+  max(case when txn_type = 'C' then abs_amt end) as max_credit,
+  count(distinct case when txn_type = 'D' then counterparty_id end) as n_debit_cp,
+  max(case when txn_type = 'D' then abs_amt end) as max_debit,
+  count(distinct counterparty_id) as n_unique_cp
+from ({PARSED_SQL}) p group by account_id
+"""
+
+ACTIVITY_DAYS_MCC_SPREAD_SQL = f"""
+with p as ({PARSED_SQL}),
+m as (select account_id, stddev_samp(abs_amt) as s from p where mcc_code is not null group by account_id, mcc_code),
+ms as (select account_id, avg(s) as mean_mcc_std, max(s) as max_mcc_std from m group by account_id),
+a as (select account_id, count(distinct cast(ts as date)) as n_active_days, count(distinct mcc_code) as n_unique_mcc,
+        count(distinct month(ts)) as n_unique_months from p group by account_id)
+select a.*, ms.mean_mcc_std, ms.max_mcc_std from a left join ms using (account_id)
+"""
+
+TXN_RATIO_FEATURES_SQL = f"""
+with s as ({TXN_AMOUNT_STATS_SQL}), pc as ({TXN_PATTERN_COUNTS_SQL}), b as ({BALANCE_STATS_SQL}),
+cp as ({COUNTERPARTY_SPLIT_SQL}), ad as ({ACTIVITY_DAYS_MCC_SPREAD_SQL}),
+j as (select * from s join pc using (account_id) join b using (account_id) join cp using (account_id)
+      join ad using (account_id))
+select account_id,
+  credit_count / (txn_count + 1) as credit_ratio, near_50k_count / (txn_count + 1) as near_50k_ratio,
+  round_1k_count / (txn_count + 1) as round_ratio, night_count / (txn_count + 1) as night_ratio,
+  upi_count / (txn_count + 1) as upi_ratio, cash_count / (txn_count + 1) as cash_ratio,
+  month_edge_count / (txn_count + 1) as month_edge_ratio,
+  large_credit_count / (credit_count + 1) as large_credit_ratio, large_debit_count / (debit_count + 1) as large_debit_ratio,
+  n_credit_cp / (n_debit_cp + 1) as fan_in_ratio, n_credit_cp / (n_unique_cp + 1) as cp_credit_ratio,
+  (last_ts - first_ts) / 86400.0 as activity_span_days, txn_count / (n_active_days + 1) as txn_per_active_day,
+  total_abs_amt / (n_active_days + 1) as amt_per_active_day,
+  n_active_days / ((last_ts - first_ts) / 86400.0 + 1) as active_day_ratio,
+  total_credit_amt / (case when bal_max < 1 then 1 else bal_max end + 1) as passthrough_proxy,
+  total_credit_amt - total_debit_amt as credit_debit_diff, bal_max - bal_min as bal_range,
+  bal_std / (case when total_abs_amt < 1 then 1 else total_abs_amt end + 1) as bal_volatility,
+  (bal_max - bal_last) / (abs(bal_max) + 1) as bal_drawdown,
+  max_abs_amt / (total_abs_amt + 1) as max_txn_conc, max_credit / (total_credit_amt + 1) as max_credit_conc
+from j
+"""

@@ -9,6 +9,11 @@ from tests.oracle import assert_matches_sql
 
 A = ["account_id"]
 CASES = [
+    ("txn_pattern_counts", txf.TXN_PATTERN_COUNTS_SQL, A),
+    ("balance_stats", txf.BALANCE_STATS_SQL, A),
+    ("counterparty_split", txf.COUNTERPARTY_SPLIT_SQL, A),
+    ("activity_days_mcc_spread", txf.ACTIVITY_DAYS_MCC_SPREAD_SQL, A),
+    ("txn_ratio_features", txf.TXN_RATIO_FEATURES_SQL, A),
     ("activity_bounds", temporal.ACTIVITY_BOUNDS_SQL, A),
     ("dormancy_gap", temporal.DORMANCY_GAP_SQL, A),
     ("around_mobile_update", temporal.AROUND_MOBILE_UPDATE_SQL, A),
