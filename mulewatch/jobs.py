@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.operators import graph as graph_ops
-from mulewatch.plans import geo, salary, temporal
+from mulewatch.operators import quality
+from mulewatch.plans import checks, geo, labels, salary, static, temporal
 from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
 from mulewatch.session import ensure_utc
-from mulewatch.sources.tables import Tables
+from mulewatch.sources.tables import TABLES, Tables, table_path
 from mulewatch.sources.transactions import enrich_transactions as _enrich
 from mulewatch.sources.transactions import parse_transactions as _parse
 
@@ -278,3 +279,194 @@ def graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     part = comps.select("node", F.col("component_id").alias("community_id"))
     feats = gf.graph_account_features(_account_spine(spark, data_dir), edges, t.train_labels, part)
     return gf.graph_report(edges, comps, feats, t.train_labels)
+
+
+# --- static account features and label profiles -----------------------------
+
+def _master_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return static.static_master(_tables(spark, data_dir)).where(F.col("is_mule").isNotNull())
+
+
+def master_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Static features per labelled and test account from the dimension star join."""
+    return static.master_static_table(_tables(spark, data_dir))
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes of the categorical account attributes."""
+    return static.label_encode(static.static_master(_tables(spark, data_dir)))
+
+
+def branch_collusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches whose labelled accounts are mostly mules."""
+    t = _tables(spark, data_dir)
+    flagged = static.collusion_branches(t.train_labels, t.accounts)
+    return (flagged.join(t.branches.select("branch_code", "branch_type"), on="branch_code", how="left")
+            .select("branch_code", "labelled", "mules", "mule_rate", "branch_type"))
+
+
+def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label totals, mules per alert reason and per flagging branch."""
+    t = _tables(spark, data_dir)
+    return labels.label_summary(t.train_labels, t.test_accounts)
+
+
+def flag_dates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mule flags per calendar month."""
+    return labels.flag_dates_by_month(_tables(spark, data_dir).train_labels)
+
+
+def category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mule rate per value of each categorical attribute, ranked by spread."""
+    return labels.category_rates(_master_train(spark, data_dir))
+
+
+def age_bucket_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mule rate by bucket of account age, mobile-update and KYC recency."""
+    return labels.age_bucket_rates(_master_train(spark, data_dir))
+
+
+def winsorised_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label density histogram of average balance clipped to its 1%-99% range."""
+    return labels.winsorised_histogram(_master_train(spark, data_dir))
+
+
+def describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount statistics and quartiles per label."""
+    t = _tables(spark, data_dir)
+    return labels.describe_by_label(_parse(t.transactions), t.train_labels)
+
+
+def crosstab_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel, type and hour shares within mule and legitimate transactions."""
+    t = _tables(spark, data_dir)
+    return labels.crosstab_share_by_label(_parse(t.transactions), t.train_labels)
+
+
+def exact_amount_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence and mule rate of listed round amounts."""
+    t = _tables(spark, data_dir)
+    return labels.exact_amount_rates(spark, _parse(t.transactions), t.train_labels)
+
+
+def reason_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert reason, mule count and average static measures."""
+    return labels.reason_profile(_master_train(spark, data_dir))
+
+
+def hard_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mules without an obvious static signal."""
+    return labels.hard_positives(_master_train(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts, rate and positive class weight."""
+    return labels.class_balance(_tables(spark, data_dir).train_labels)
+
+
+def label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training weights for doubtful positives times the class weight."""
+    t = _tables(spark, data_dir)
+    return labels.label_weights(t.train_labels, t.prior_scores)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five label-balanced folds, fixed by seed."""
+    return labels.stratified_folds(_tables(spark, data_dir).train_labels)
+
+
+def seeded_account_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of up to 1000 labelled accounts per label."""
+    return labels.seeded_account_sample(_tables(spark, data_dir).train_labels)
+
+
+def systematic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fourth transaction by the number in its id."""
+    return labels.systematic_sample(_tables(spark, data_dir).transactions)
+
+
+# --- data quality -----------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table read with the schema stored in its files (for checks of that schema)."""
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null share of every column of the transactions table."""
+    return quality.null_rates(_raw(spark, data_dir, "transactions"), "transactions")
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each transaction channel, nulls included."""
+    return quality.value_counts(_raw(spark, data_dir, "transactions"), "channel")
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount, balance and coordinate summaries with null and negative counts."""
+    t = _raw(spark, data_dir, "transactions")
+    a = _raw(spark, data_dir, "transactions_additional")
+    return quality.numeric_summary([("transactions.amount", t, "amount"),
+                                    ("transactions_additional.balance_after_transaction", a,
+                                     "balance_after_transaction"),
+                                    ("transactions_additional.latitude", a, "latitude"),
+                                    ("transactions_additional.longitude", a, "longitude")])
+
+
+def table_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and stored schema of each input table."""
+    return quality.table_meta(spark, {name: _raw(spark, data_dir, name) for name in TABLES})
+
+
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct and shared join keys between related tables."""
+    t = _tables(spark, data_dir)
+    return quality.key_overlap([
+        ("transactions", t.transactions, "transactions_additional", t.transactions_additional, "transaction_id"),
+        ("transactions", t.transactions, "accounts", t.accounts, "account_id"),
+        ("customer_account_linkage", t.customer_account_linkage, "accounts", t.accounts, "account_id"),
+        ("customer_account_linkage", t.customer_account_linkage, "customers", t.customers, "customer_id"),
+        ("train_labels", t.train_labels, "test_accounts", t.test_accounts, "account_id"),
+        ("accounts", t.accounts, "train_labels", t.train_labels, "account_id"),
+    ])
+
+
+def key_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership of every account id in the label, test, account and transaction tables."""
+    t = _tables(spark, data_dir)
+    return quality.key_set_ops({"in_labels": t.train_labels, "in_test": t.test_accounts,
+                                "in_accounts": t.accounts, "in_transactions": t.transactions})
+
+
+def dimension_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable and placeholder dates per dimension date column."""
+    t = _tables(spark, data_dir)
+    cols = [("accounts", t.accounts, c) for c in ["account_opening_date", "last_mobile_update_date",
+                                                  "last_kyc_date", "freeze_date", "unfreeze_date"]]
+    cols += [("customers", t.customers, c) for c in ["date_of_birth", "relationship_start_date"]]
+    cols += [("demographics", t.demographics, c) for c in ["address_last_update_date",
+                                                           "passbook_last_update_date"]]
+    return quality.date_quality(cols)
+
+
+def validate_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass/fail report of the fixed checks over the transaction tables."""
+    return checks.validate_consolidated(spark, _raw(spark, data_dir, "transactions"),
+                                        _raw(spark, data_dir, "transactions_additional"))
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids repeated in either table and whether the copies are identical."""
+    t = _tables(spark, data_dir)
+    return checks.duplicate_transactions(t.transactions, t.transactions_additional)
+
+
+def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that fail the basic rules, with the first failed rule."""
+    return checks.quarantine_bad_transactions(_tables(spark, data_dir).transactions)[1]
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-order arrival per block of file positions."""
+    return checks.late_arrival_profile(_tables(spark, data_dir).transactions)

@@ -41,17 +41,18 @@ def value_slice(per_e: int = 64) -> SliceFn:
     return lambda c: (F.signum(c) * F.floor(F.log1p(F.abs(c)) * F.lit(per_e))).cast("long")
 
 
-def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None,
-                    slice_fn: SliceFn | None = None) -> DataFrame:
-    """Exact median of ``value`` per key over non-null values.
-
-    For an even count it is the mean of the two middle values. One row per
-    key with at least one non-null value. Ties are first counted per
-    ``(key, value)`` (map-side combined), so repeated values cost nothing;
-    only the slices that hold a middle position are ordered.
+def exact_quantiles_by(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float],
+                       slice_fn: SliceFn | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per key, linear interpolation between order statistics.
+
+    ``probs`` maps output column names to probabilities in [0, 1]. For n
+    non-null values the quantile q sits at 0-based position h = (n - 1) q and
+    is ``v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``. ``keys`` may be
+    empty for one global result. Ties are first counted per ``(key, value)``
+    (map-side combined); only the slices that hold a wanted position are
+    ordered, so a huge key is never sorted as a whole.
     """
     keys = list(keys)
-    alias = alias or f"median_{value}"
     slice_fn = slice_fn or value_slice()
     counts = (df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -62,13 +63,20 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str |
     per_slice = (per_slice
                  .withColumn("_before", F.coalesce(F.sum("_sc").over(earlier), F.lit(0)))
                  .withColumn("_n", F.sum("_sc").over(Window.partitionBy(*keys))))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.floor(F.col("_n") / 2)
+
+    positions = []
+    for q in probs.values():
+        h = (F.col("_n") - 1) * F.lit(float(q))
+        positions.append((h, F.floor(h), F.ceil(h)))
 
     def holds(pos: Column) -> Column:
         return (F.col("_before") <= pos) & (pos < F.col("_before") + F.col("_sc"))
 
-    targets = per_slice.where(holds(lo) | holds(hi)).select(_SLICE, *keys, "_before", "_n")
+    wanted = None
+    for _, lo, hi in positions:
+        cond = holds(lo) | holds(hi)
+        wanted = cond if wanted is None else (wanted | cond)
+    targets = per_slice.where(wanted).select(_SLICE, *keys, "_before", "_n")
     upto = Window.partitionBy(_SLICE, *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cand = (counts.join(targets, on=[_SLICE, *keys], how="inner")
             .withColumn("_end", F.col("_before") + F.sum("_c").over(upto)))
@@ -76,9 +84,36 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str |
     def covers(pos: Column) -> Column:
         return (F.col("_end") - F.col("_c") <= pos) & (pos < F.col("_end"))
 
-    picked = cand.groupBy(*keys).agg(F.max(F.when(covers(lo), F.col("_v"))).alias("_lo"),
-                                     F.max(F.when(covers(hi), F.col("_v"))).alias("_hi"))
-    return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(alias))
+    aggs = [F.first("_n").alias("_n")]
+    for i, (_, lo, hi) in enumerate(positions):
+        aggs += [F.max(F.when(covers(lo), F.col("_v"))).alias(f"_lo{i}"),
+                 F.max(F.when(covers(hi), F.col("_v"))).alias(f"_hi{i}")]
+    picked = cand.groupBy(*keys).agg(*aggs)
+    outs = []
+    for i, name in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(probs[name]))
+        frac = h - F.floor(h)
+        outs.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    return picked.select(*keys, *outs)
+
+
+def exact_median_by(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None,
+                    slice_fn: SliceFn | None = None) -> DataFrame:
+    """Exact median of ``value`` per key over non-null values (mean of the two middle ones)."""
+    return exact_quantiles_by(df, keys, value, {alias or f"median_{value}": 0.5}, slice_fn)
+
+
+def row_positions(df: DataFrame, keys: Sequence[str], order: str, tiebreak: Sequence[str] = (),
+                  slice_fn: SliceFn | None = None) -> DataFrame:
+    """0-based position of each row within its key along ``order`` (then ``tiebreak``).
+
+    Adds ``pos`` and ``key_total``. Suited to uniformly spread orders such as
+    a seeded hash, where slices of the order value split every key evenly.
+    """
+    frame = df.withColumn("_one", F.lit(1))
+    out = running_totals(frame, keys, order, ["_one"], slice_fn=slice_fn, tiebreak=tiebreak)
+    return (out.withColumn("pos", F.col("_one_cum") - 1).withColumnRenamed("_one_total", "key_total")
+            .drop("_one", "_one_cum"))
 
 
 def max_consecutive_gap(df: DataFrame, keys: Sequence[str], order: str, alias: str = "max_gap",
@@ -133,10 +168,11 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-                   descending: bool = False, slice_fn: SliceFn | None = None) -> DataFrame:
+                   descending: bool = False, slice_fn: SliceFn | None = None,
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """Cumulative sums of ``values`` within each key, along ``order``.
 
-    Expects ``(keys, order)`` to be unique (aggregate ties first). Adds
+    Expects ``(keys, order, tiebreak)`` to be unique (aggregate ties first). Adds
     ``<v>_cum`` (including the row itself) and ``<v>_total`` for every value
     column. With ``descending`` the sums run from the largest ``order`` down.
     ``keys`` may be empty for one global order; the rows are still spread
@@ -147,7 +183,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     sign = -1 if descending else 1
     frame = (df.withColumn("_o", F.col(order) * F.lit(sign))
              .withColumn(_SLICE, slice_fn(F.col("_o"))))
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = (Window.partitionBy(_SLICE, *keys).orderBy("_o", *tiebreak)
+                .rowsBetween(Window.unboundedPreceding, 0))
     local = frame
     for v in values:
         local = local.withColumn(f"_loc_{v}", F.sum(v).over(in_slice))
