@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.operators import graph as graph_ops
-from mulewatch.operators import quality
-from mulewatch.plans import checks, geo, labels, salary, static, temporal
+from mulewatch.operators import metrics, quality
+from mulewatch.plans import checks, geo, labels, salary, static, temporal, windows
 from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
-from mulewatch.session import ensure_utc
+from mulewatch.session import ensure_utc, scratch_path
 from mulewatch.sources.tables import TABLES, Tables, table_path
 from mulewatch.sources.transactions import enrich_transactions as _enrich
 from mulewatch.sources.transactions import parse_transactions as _parse
@@ -470,3 +470,245 @@ def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-order arrival per block of file positions."""
     return checks.late_arrival_profile(_tables(spark, data_dir).transactions)
+
+
+# --- scores and metrics -----------------------------------------------------
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior scores of labelled accounts with their label."""
+    t = _tables(spark, data_dir)
+    return (t.prior_scores.join(t.train_labels.select("account_id", F.col("is_mule").alias("label")),
+                                on="account_id", how="inner")
+            .where(F.col("score").isNotNull()))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of prior scores per fold (null fold as its own group) and overall."""
+    scored = _scored(spark, data_dir)
+    rows = (scored.select("score", "label", F.lit("fold").alias("scope"), "fold")
+            .unionByName(scored.select("score", "label", F.lit("all").alias("scope"),
+                                       F.lit(None).cast("int").alias("fold"))))
+    rows = rows.withColumn("_g", metrics.group_key("scope", "fold"))
+    keys = rows.select("_g", "scope", "fold").distinct()
+    res = metrics.auc(metrics.class_counts(rows, ["_g"]), ["_g"])
+    return keys.join(res, on="_g").select("scope", "fold", "n_pos", "n_neg", "auc")
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of prior scores over all labelled accounts."""
+    scored = _scored(spark, data_dir)
+    ap = metrics.average_precision(metrics.class_counts(scored, []), [])
+    n = scored.agg(F.count(F.lit(1)).alias("n_rows"))
+    return n.unionByName(ap, allowMissingColumns=True).agg(F.first("n_rows", True).alias("n_rows"),
+                                                           F.first("ap", True).alias("ap"))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every distinct prior score."""
+    return metrics.pr_curve(metrics.class_counts(_scored(spark, data_dir), []), [])
+
+
+def f1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 over a 200-point threshold grid with the best threshold flagged."""
+    return metrics.f1_grid(metrics.class_counts(_scored(spark, data_dir), []), [], n=200)
+
+
+def fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold AUC, average precision and best F1 (100 thresholds), and their mean."""
+    scored = _scored(spark, data_dir).where(F.col("fold").isNotNull())
+    counts = metrics.class_counts(scored, ["fold"])
+    a = metrics.auc(counts, ["fold"]).select("fold", "auc")
+    ap = metrics.average_precision(counts, ["fold"])
+    f1 = (metrics.f1_grid(counts, ["fold"], n=100).where("is_best")
+          .select("fold", F.col("f1").alias("best_f1"), F.col("threshold").alias("best_threshold")))
+    n = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"))
+    per = n.join(a, on="fold", how="left").join(ap, on="fold", how="left").join(f1, on="fold", how="left")
+    mean = per.agg(F.lit(None).cast("int").alias("fold"), F.sum("n_rows").alias("n_rows"), F.avg("auc").alias("auc"),
+                   F.avg("ap").alias("ap"), F.avg("best_f1").alias("best_f1"),
+                   F.avg("best_threshold").alias("best_threshold"))
+    return per.select("fold", "n_rows", "auc", "ap", "best_f1", "best_threshold").unionByName(mean)
+
+
+def separation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mule against legitimate means and a rank-sum test per transaction feature."""
+    t = _tables(spark, data_dir)
+    feats = txf.txn_amount_stats(_enrich(_parse(t.transactions), t.transactions_additional))
+    numeric = [c for c in feats.columns if c != "account_id"]
+    j = feats.join(t.train_labels.select("account_id", F.col("is_mule").alias("label")), on="account_id")
+    long = j.select("label", *[F.col(c).cast("double").alias(c) for c in numeric]) \
+        .unpivot("label", numeric, "feature", "value")
+    return metrics.rank_sum_test(long)
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated prior scores from a monotone fit on labelled accounts."""
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    return model.isotonic_calibration(t.prior_scores, t.train_labels)
+
+
+def _txn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    e = enriched_rows(spark, data_dir)
+    return e.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("abs_amt").alias("total_abs_amt"),
+        F.count(F.when(F.col("txn_type") == "C", 1)).alias("credit_count"),
+        F.count(F.when(F.col("txn_type") == "D", 1)).alias("debit_count"))
+
+
+def missed_positive_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mules scored below 0.05 against caught mules, by their transaction profile."""
+    t = _tables(spark, data_dir)
+    pos = (t.train_labels.where(F.col("is_mule") == 1).select("account_id")
+           .join(t.prior_scores.where(F.col("score").isNotNull()).select("account_id", "score"), on="account_id"))
+    j = pos.join(_txn_counts(spark, data_dir), on="account_id", how="left")
+    grp = F.when(F.col("score") < 0.05, "missed").otherwise("caught")
+    return j.groupBy(grp.alias("group")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.avg("txn_count").alias("mean_txn_count"),
+        F.avg("total_abs_amt").alias("mean_total_abs_amt"), F.avg("credit_count").alias("mean_credit_count"),
+        F.avg("debit_count").alias("mean_debit_count"))
+
+
+# --- suspicious windows -----------------------------------------------------
+
+def _window_inputs(spark: SparkSession, data_dir: str, spine: DataFrame) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return windows.window_inputs(spine, t.prior_scores, *_window_parts(spark, data_dir))
+
+
+def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and rule-based suspicious window per test account."""
+    t = _tables(spark, data_dir)
+    return windows.assign_windows(_window_inputs(spark, data_dir, t.test_accounts))
+
+
+def window_flag_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline windows from flag dates or the middle half of activity."""
+    t = _tables(spark, data_dir)
+    parsed = _parse(t.transactions)
+    bounds = parsed.groupBy("account_id").agg(F.min("ts_epoch").alias("first_ts"), F.max("ts_epoch").alias("last_ts"))
+    return windows.window_flag_date(t.test_accounts, t.prior_scores, bounds, t.train_labels)
+
+
+def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length statistics of assigned windows per rule."""
+    return windows.window_report(assign_windows(spark, data_dir))
+
+
+def window_iou(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of predicted and flag-date windows per labelled mule."""
+    t = _tables(spark, data_dir)
+    predicted = windows.assign_windows(_window_inputs(spark, data_dir, t.train_labels))
+    return windows.window_iou(predicted, t.train_labels)
+
+
+def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, predicted mules, windows given and score range of the scored test accounts."""
+    t = _tables(spark, data_dir)
+    w = assign_windows(spark, data_dir)
+    low = (t.train_labels.where(F.col("is_mule") == 1).join(t.prior_scores, on="account_id")
+           .where(F.col("score") < 0.05).count())
+    return w.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("is_mule") >= windows.THRESHOLD, 1)).alias("predicted"),
+        (F.count(F.when(F.col("is_mule") >= windows.THRESHOLD, 1)) / F.count(F.lit(1))).alias("predicted_share"),
+        F.count(F.when(F.col("suspicious_start") != "", 1)).alias("with_window"),
+        F.min("is_mule").alias("min_score"), F.max("is_mule").alias("max_score"),
+        F.lit(low).cast("long").alias("low_confidence_positives"))
+
+
+def score_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the scored windows as one CSV file with a header and read it back."""
+    path = windows.write_scores_csv(assign_windows(spark, data_dir), scratch_path(spark, "scores-csv"))
+    return windows.read_scores_csv(spark, path)
+
+
+# --- model ------------------------------------------------------------------
+
+def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    parsed = _parse(t.transactions)
+    enriched = _enrich(parsed, t.transactions_additional)
+    master = static.static_master(t)
+    spine = master.select("account_id", "is_mule")
+    txn = txf.txn_feature_table(enriched, parsed).drop("activity_span_days")
+    temp = temporal.temporal_feature_table(parsed, t.accounts).select(
+        "account_id", "dormancy_gap_days", "dormancy_fraction", "is_dormant_reactivated", "pre_mobile_txn_count",
+        "post_mobile_txn_count", "post_mobile_txn_ratio", "post_mobile_amt_ratio", "mobile_spike",
+        "peak_txn_count", "peak_amt")
+    counts = enriched.groupBy("account_id").agg(F.count(F.lit(1)).alias("txn_count"))
+    geo_t = geo.geo_feature_table(counts, geo.location_cells(t.transactions, t.transactions_additional)).select(
+        "account_id", "n_geo_txns", "n_unique_locations", "location_entropy", "geo_txn_ratio")
+    graph_t = gf.graph_account_features(parsed.select("account_id").distinct(), gf.flow_edges(t.transactions),
+                                        t.train_labels).select(
+        "account_id", "is_high_mule_comm", "community_mule_density", "avg_neighbor_pagerank", "in_degree",
+        "out_degree")
+    sal = salary.salary_feature_table(parsed).select("account_id", "salary_month_count", "salary_regularity",
+                                                     "has_salary_pattern")
+    codes = static.label_encode(master)
+    return model.feature_matrix(spine, [master, txn, temp, geo_t, graph_t, sal], codes)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input: every feature table joined to the train/test spine, coded and filled."""
+    return _feature_matrix(spark, data_dir)
+
+
+def _cv_inputs(spark: SparkSession, data_dir: str):
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    matrix = _feature_matrix(spark, data_dir)
+    folds = labels.stratified_folds(t.train_labels)
+    weights = labels.label_weights(t.train_labels, t.prior_scores)
+    return model.model_inputs(matrix, folds, weights)
+
+
+def train_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores for labelled accounts and fold-averaged scores for test accounts."""
+    from mulewatch.plans import model
+    train, test, _ = _cv_inputs(spark, data_dir)
+    scores, _ = model.train_cv(train, test, model.FAST_PARAMS)
+    return scores
+
+
+def blend_two_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend of two tree learners with the weight that maximises out-of-fold AUC."""
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    train, test, _ = _cv_inputs(spark, data_dir)
+    a, _ = model.train_cv(train, test, model.FAST_PARAMS)
+    b, _ = model.train_cv(train, test, model.FAST_SECOND)
+    blended, _ = model.blend(a, b, t.train_labels)
+    return blended
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by the fold models' averaged, normalised gain importance."""
+    from mulewatch.plans import model
+    train, test, features = _cv_inputs(spark, data_dir)
+    _, models = model.train_cv(train, test, model.FAST_PARAMS)
+    rows = model.feature_importance(models, features)
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def final_scoring_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated cross-validated scores and suspicious windows per test account."""
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    train, test, _ = _cv_inputs(spark, data_dir)
+    scores, _ = model.train_cv(train, test, model.FAST_PARAMS)
+    calibrated = model.calibrate(scores, t.train_labels).select(
+        "account_id", F.col("calibrated").alias("score"))
+    inputs = windows.window_inputs(t.test_accounts, calibrated, *_window_parts(spark, data_dir))
+    w = windows.assign_windows(inputs, threshold=windows.THRESHOLD)
+    return w.select("account_id", "is_mule", "suspicious_start", "suspicious_end")
+
+
+def _window_parts(spark: SparkSession, data_dir: str):
+    t = _tables(spark, data_dir)
+    parsed = _parse(t.transactions)
+    bounds = parsed.groupBy("account_id").agg(F.min("ts_epoch").alias("first_ts"), F.max("ts_epoch").alias("last_ts"))
+    temp = (temporal.dormancy_gap(parsed)
+            .join(temporal.around_mobile_update(parsed, t.accounts), on="account_id", how="full")
+            .join(temporal.peak_window(temporal.monthly_activity(parsed)), on="account_id", how="full"))
+    return bounds, temp, temporal.mobile_update_times(t.accounts)
