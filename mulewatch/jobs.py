@@ -712,3 +712,55 @@ def _window_parts(spark: SparkSession, data_dir: str):
             .join(temporal.around_mobile_update(parsed, t.accounts), on="account_id", how="full")
             .join(temporal.peak_window(temporal.monthly_activity(parsed)), on="account_id", how="full"))
     return bounds, temp, temporal.mobile_update_times(t.accounts)
+
+
+# --- compaction, upserts and streams ----------------------------------------
+
+def compact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate the transaction parts into one nullable-schema table (resumable)."""
+    from mulewatch.sources.compact import compact
+    ensure_utc(spark)
+    return compact(spark, table_path(data_dir, "transactions"), scratch_path(spark, "transactions_full"))
+
+
+def compact_transactions_additional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate the side-table parts into one nullable-schema table (resumable)."""
+    from mulewatch.sources.compact import compact
+    ensure_utc(spark)
+    return compact(spark, table_path(data_dir, "transactions_additional"),
+                   scratch_path(spark, "transactions_additional_full"))
+
+
+def transaction_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arriving transaction files so each id appears once, the last arrival winning."""
+    from mulewatch.sources.merge import merge_transactions
+    t = _tables(spark, data_dir)
+    files = sorted(t.transactions.inputFiles())
+    batches = [(f, spark.read.schema(t.transactions.schema).parquet(f)) for f in files]
+    return merge_transactions(spark, scratch_path(spark, "transactions_merged"), batches)
+
+
+def _stream_glob(data_dir: str) -> str:
+    """A glob naming the transaction files: a file stream source needs a folder or pattern."""
+    return table_path(data_dir, "transactions")[:-1] + "[t]"
+
+
+def counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account counters kept by a file stream over the transactions, read after the last file."""
+    from mulewatch.streaming import accounts
+    ensure_utc(spark)
+    base = scratch_path(spark, "counters-stream")
+    q = accounts.counters_stream(spark, _stream_glob(data_dir), f"{base}/out", f"{base}/checkpoint")
+    accounts.run_to_end(q)
+    return accounts.read_current(spark, f"{base}/out").select(*accounts.COUNTER_COLUMNS)
+
+
+def dormancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account last seen time and longest gap kept by a file stream, read after the last file."""
+    from mulewatch.streaming import accounts
+    ensure_utc(spark)
+    base = scratch_path(spark, "dormancy-stream")
+    q = accounts.dormancy_stream(spark, _stream_glob(data_dir), f"{base}/out", f"{base}/history",
+                                 f"{base}/checkpoint")
+    accounts.run_to_end(q)
+    return accounts.read_current(spark, f"{base}/out").select("account_id", "last_seen_epoch", "max_gap_days")
