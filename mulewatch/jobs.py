@@ -764,3 +764,18 @@ def dormancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{base}/checkpoint")
     accounts.run_to_end(q)
     return accounts.read_current(spark, f"{base}/out").select("account_id", "last_seen_epoch", "max_gap_days")
+
+
+def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modularity-based community of every graph node (final modularity is logged)."""
+    import logging
+    parts, q = graph_ops.modularity_communities(gf.weighted(_edges(spark, data_dir)))
+    logging.getLogger("mulewatch").info("final modularity %.6f", q)
+    return parts
+
+
+def bridge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes whose neighbours fall into two or more modularity communities."""
+    edges = _edges(spark, data_dir)
+    parts, _ = graph_ops.modularity_communities(gf.weighted(edges))
+    return gf.bridge_nodes(edges, parts)

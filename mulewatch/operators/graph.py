@@ -14,10 +14,14 @@ Vassilvitskii), so a hub never has to enumerate its own neighbour pairs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulewatch.session import shared_dir
+from mulewatch.session import materialize, shared_dir
+
+log = logging.getLogger("mulewatch.graph")
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -181,3 +185,137 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, on="label").select("node", F.col("label").alias("component_id"), "component_size")
+
+
+def _adjacency(edges: DataFrame) -> DataFrame:
+    """Undirected weighted adjacency rows ``(node, nbr, w)``: both directions, no self loops."""
+    pairs = undirected_pairs(edges, weight="weight")
+    return (pairs.select(F.col("a").alias("node"), F.col("b").alias("nbr"), "w")
+            .union(pairs.select(F.col("b").alias("node"), F.col("a").alias("nbr"), "w")))
+
+
+def modularity(edges: DataFrame, partition: DataFrame) -> float:
+    """Q = sum over communities of w_in/W - (d/2W)^2 on the undirected weighted view.
+
+    ``partition`` has ``node`` and ``community_id``.
+    """
+    adj = _adjacency(edges)
+    total = adj.agg(F.sum("w")).first()[0] or 0.0
+    if total <= 0:
+        return 0.0
+    two_w = float(total)
+    part = partition.select("node", F.col("community_id").cast("string").alias("_c"))
+    inside = (adj.join(part, on="node")
+              .join(part.select(F.col("node").alias("nbr"), F.col("_c").alias("_cn")), on="nbr")
+              .where(F.col("_c") == F.col("_cn")).agg(F.sum("w")).first()[0] or 0.0)
+    deg = adj.groupBy("node").agg(F.sum("w").alias("k")).join(part, on="node")
+    sq = deg.groupBy("_c").agg(F.sum("k").alias("d")).agg(F.sum(F.pow(F.col("d") / two_w, 2))).first()[0] or 0.0
+    return inside / two_w - sq
+
+
+def _partition_quality(adj: DataFrame, comm: DataFrame, two_m: float) -> float:
+    """Modularity of ``comm`` (``node, c, k``) over the adjacency rows, in one job."""
+    lab = comm.select("node", "c")
+    inside = (adj.join(lab, on="node")
+              .join(lab.select(F.col("node").alias("nbr"), F.col("c").alias("_cn")), on="nbr")
+              .where(F.col("c") == F.col("_cn"))
+              .select(F.lit(0).alias("_kind"), F.col("w").alias("_v")))
+    squares = (comm.groupBy("c").agg(F.sum("k").alias("_t"))
+               .select(F.lit(1).alias("_kind"), (F.col("_t") / F.lit(two_m)) ** 2).alias("_v"))
+    sums = dict(inside.union(squares).groupBy("_kind").agg(F.sum("_v")).collect())
+    return (sums.get(0) or 0.0) / two_m - (sums.get(1) or 0.0)
+
+
+def local_moving_communities(edges: DataFrame, start: DataFrame | None = None, max_rounds: int = 1000,
+                             tol: float = 1e-6) -> tuple[DataFrame, float]:
+    """Modularity communities by parallel local moves on the undirected weighted graph.
+
+    Start from singletons, or from ``start`` (``node, community`` rows whose
+    communities each lie inside one connected component). Each round every node finds its best gain from
+    moving to a neighbouring community (ties to the smaller community id).
+    All best moves are tried together and the resulting modularity is
+    computed exactly; the round keeps them if modularity rose by more than
+    ``tol``. Otherwise only the conflict-free moves are applied: a move whose
+    gain is the largest among all moves touching its source or its target
+    community (ties to the smaller node id). Those share no community, so
+    their gains add up exactly and modularity still rises. Rounds stop when
+    no node can gain more than ``tol`` by a single move, which is the local
+    optimum. A node only ever joins a neighbour's community, so every
+    community stays inside one connected component.
+
+    Returns ``(node, community)`` rows (a member node id) and the modularity.
+    """
+    adj = materialize(_adjacency(edges), "adjacency")
+    strength = adj.groupBy("node").agg(F.sum("w").alias("k"))
+    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
+    nodes = nodes_of(edges)
+    if start is None:
+        nodes = nodes.select("node", F.col("node").alias("c"))
+    else:
+        nodes = nodes.join(start.select("node", F.col("community").cast("string").alias("c")), on="node", how="left")
+        nodes = nodes.select("node", F.coalesce("c", "node").alias("c"))
+    comm = materialize(nodes.join(strength, on="node", how="left").na.fill({"k": 0.0})
+                       .select("node", "c", "k"), "communities")
+    if two_m <= 0:
+        return comm.select("node", F.col("c").alias("community")), 0.0
+    m = two_m / 2.0
+    q = _partition_quality(adj, comm, two_m)
+    for round_no in range(max_rounds):
+        tot = comm.groupBy("c").agg(F.sum("k").alias("tot"))
+        links = (adj.join(comm.select(F.col("node").alias("nbr"), F.col("c").alias("cn")), on="nbr")
+                 .groupBy("node", "cn").agg(F.sum("w").alias("kin")))
+        cur = comm.join(tot, on="c")
+        own = (links.join(comm.select("node", "c"), on="node").where(F.col("cn") == F.col("c"))
+               .select("node", F.col("kin").alias("k_own")))
+        cand = (links.join(cur, on="node").where(F.col("cn") != F.col("c"))
+                .join(tot.select(F.col("c").alias("cn"), F.col("tot").alias("tot_b")), on="cn")
+                .join(own, on="node", how="left").na.fill({"k_own": 0.0}))
+        gain = ((F.col("kin") - F.col("k_own")) / F.lit(m)
+                - F.col("k") * (F.col("tot_b") - F.col("tot") + F.col("k")) / F.lit(2 * m * m))
+        cand = (cand.select("node", F.col("c").alias("src"), F.col("cn").alias("dst"), gain.alias("g"))
+                .where(F.col("g") > tol))
+        # Best move per node: largest gain, then smallest target id.
+        best = cand.groupBy("node").agg(
+            F.min_by(F.struct("dst", "src", "g"), F.struct(F.negative("g"), F.col("dst"))).alias("_b"))
+        moves = materialize(best.select("node", "_b.src", "_b.dst", "_b.g"), "community-moves")
+        n_moves = moves.count()
+        if n_moves == 0:
+            break
+        tried = materialize(comm.join(moves.select("node", F.col("dst").alias("_new")), on="node", how="left")
+                            .select("node", F.coalesce(F.col("_new"), F.col("c")).alias("c"), "k"), "communities")
+        q_tried = _partition_quality(adj, tried, two_m)
+        if q_tried > q + tol:
+            comm, q, kept = tried, q_tried, n_moves
+        else:
+            touch = (moves.select(F.col("src").alias("x"), "g", "node")
+                     .union(moves.select(F.col("dst").alias("x"), "g", "node")))
+            winner = touch.groupBy("x").agg(F.min_by("node", F.struct(F.negative("g"), F.col("node"))).alias("_w"))
+            accepted = (moves.join(winner.select(F.col("x").alias("src"), F.col("_w").alias("_ws")), on="src")
+                        .join(winner.select(F.col("x").alias("dst"), F.col("_w").alias("_wd")), on="dst")
+                        .where((F.col("_ws") == F.col("node")) & (F.col("_wd") == F.col("node")))
+                        .select("node", F.col("dst").alias("_new")))
+            comm = materialize(comm.join(accepted, on="node", how="left")
+                               .select("node", F.coalesce(F.col("_new"), F.col("c")).alias("c"), "k"), "communities")
+            q = _partition_quality(adj, comm, two_m)
+            kept = -1
+        log.debug("local moves round %d: %d candidate moves, kept %s, modularity %.6f",
+                  round_no, n_moves, "all" if kept > 0 else "conflict-free subset", q)
+    return comm.select("node", F.col("c").alias("community")), q
+
+
+def modularity_communities(edges: DataFrame, tol: float = 1e-6) -> tuple[DataFrame, float]:
+    """Local-move communities, never worse than the connected-components partition.
+
+    Local moves run from singletons. When connected components score
+    higher, local moves run again starting from the components, which can
+    only raise modularity and ends at a local optimum as well.
+
+    Returns ``(node, community_id bigint)`` rows and the final modularity.
+    The label is a 64-bit hash of a member id; only the grouping matters.
+    """
+    found, q = local_moving_communities(edges, tol=tol)
+    comps = connected_components(edges).select("node", F.col("component_id").alias("community"))
+    q_comp = modularity(edges, comps.withColumnRenamed("community", "community_id"))
+    if q_comp > q:
+        found, q = local_moving_communities(edges, start=comps, tol=tol)
+    return found.select("node", F.xxhash64("community").alias("community_id")), q

@@ -109,3 +109,79 @@ def test_clustering_on_a_small_graph(spark):
     edges = spark.createDataFrame(rows, "src string, dst string, weight double")
     got = {r["node"]: r["clustering_coeff"] for r in g.clustering(edges).collect()}
     assert got == {"a": pytest.approx(1 / 3), "b": 1.0, "c": 1.0, "d": 0.0}
+
+
+def _modularity_laws(edge_rows, parts, bridges=None):
+    """Check a partition against the brute-force modularity rules."""
+    import collections
+    w = collections.defaultdict(float)
+    for s, d, x in edge_rows:
+        if s != d:
+            w[(min(s, d), max(s, d))] += x
+    adj = collections.defaultdict(dict)
+    for (a, b), x in w.items():
+        adj[a][b] = adj[a].get(b, 0.0) + x
+        adj[b][a] = adj[b].get(a, 0.0) + x
+    k = {n: sum(v.values()) for n, v in adj.items()}
+    m = sum(w.values())
+    nodes = {s for s, _, _ in edge_rows} | {d for _, d, _ in edge_rows}
+    assert set(parts) == nodes
+
+    def quality(c):
+        inside = sum(x for (a, b), x in w.items() if c[a] == c[b])
+        tot = collections.defaultdict(float)
+        for n, kk in k.items():
+            tot[c[n]] += kk
+        return inside / m - sum((t / (2 * m)) ** 2 for t in tot.values())
+
+    root = {n: n for n in nodes}
+
+    def find(x):
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    for a, b in w:
+        root[find(a)] = find(b)
+    comp = {n: find(n) for n in nodes}
+    assert quality(parts) >= quality(comp) - 1e-9
+    spans = collections.defaultdict(set)
+    for n in nodes:
+        spans[parts[n]].add(comp[n])
+    assert all(len(v) == 1 for v in spans.values())
+    tot = collections.defaultdict(float)
+    for n, kk in k.items():
+        tot[parts[n]] += kk
+    for i in adj:
+        a = parts[i]
+        kin = collections.defaultdict(float)
+        for j, x in adj[i].items():
+            kin[parts[j]] += x
+        for b in kin:
+            if b != a:
+                gain = (kin[b] - kin.get(a, 0.0)) / m - k[i] * (tot[b] - tot[a] + k[i]) / (2 * m * m)
+                assert gain <= 1e-6
+    if bridges is not None:
+        for n in nodes:
+            assert bridges[n] == len({parts[j] for j in adj.get(n, {})})
+
+
+def test_modularity_on_two_cliques_and_an_island(spark):
+    # Made-up edges: two triangles joined by one light edge, an isolated pair, a self loop.
+    rows = [("a", "b", 5.0), ("b", "c", 5.0), ("a", "c", 5.0), ("x", "y", 5.0), ("y", "z", 5.0),
+            ("x", "z", 5.0), ("c", "x", 0.5), ("p", "q", 1.0), ("q", "p", 2.0), ("a", "a", 9.0)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double")
+    parts, q = g.modularity_communities(edges)
+    got = {r["node"]: r["community_id"] for r in parts.collect()}
+    assert got["a"] == got["b"] == got["c"] != got["x"] == got["y"] == got["z"]
+    assert got["p"] == got["q"]
+    assert q > 0.3
+    _modularity_laws(rows, got)
+
+
+def test_modularity_and_bridges_on_odd_rows(spark, odd):
+    edge_rows = [(r["src"], r["dst"], r["total_weight"]) for r in jobs.flow_edges(spark, odd).collect()]
+    parts = {r["node"]: r["community_id"] for r in jobs.modularity_communities(spark, odd).collect()}
+    bridges = {r["node"]: r["neighbor_communities"] for r in jobs.bridge_nodes(spark, odd).collect()}
+    _modularity_laws(edge_rows, parts, bridges)
