@@ -92,6 +92,11 @@ def refresh_features(spark: SparkSession, table: str, new_inputs: Sequence[str],
         return state
     touched = affected_accounts.select("account_id").distinct()
     fresh = recompute(touched)
-    merged = fresh if state is None else (state.join(touched, on="account_id", how="left_anti")
-                                          .unionByName(fresh))
+    if state is None:
+        merged = fresh
+    else:
+        # Null-safe key match, so a null account id is replaced like any other.
+        t = touched.select(F.col("account_id").alias("_touched"))
+        kept = state.join(t, state["account_id"].eqNullSafe(t["_touched"]), how="left_anti")
+        merged = kept.unionByName(fresh)
     return _commit(spark, table, merged, processed + pending)
