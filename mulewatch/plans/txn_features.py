@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mulewatch.functions import clip, smoothed_ratio
 from mulewatch.operators.ordered import exact_median_by
+from mulewatch.operators.relational import distinct_counts_by
 from mulewatch.plans.sql_snippets import ENRICHED_SQL, PARSED_SQL
 
 KEY = "account_id"
@@ -214,13 +215,26 @@ def txn_ratio_features(enriched: DataFrame, parsed: DataFrame) -> DataFrame:
 def txn_aggregate_table(enriched: DataFrame, parsed: DataFrame) -> DataFrame:
     """All per-account aggregates in one pass over the enriched rows.
 
-    Amount, pattern, balance and distinct-count aggregates share one
-    ``groupBy``; distinct counts and maxima are unaffected by side-table
-    repeats, so they can read the enriched rows. The merchant-code spread and
-    the exact median come from their own operators and are joined back.
+    Amount, pattern, balance and maximum aggregates share one ``groupBy``;
+    the six distinct counts come from one narrow de-duplication instead of a
+    six-way row expansion. Distinct counts and maxima are unaffected by
+    side-table repeats, so they can read the enriched rows. The merchant-code
+    spread and the exact median come from their own operators and are joined
+    back.
     """
+    is_c = F.col("txn_type") == "C"
+    is_d = F.col("txn_type") == "D"
+    cp = F.col("counterparty_id")
     one_pass = enriched.groupBy(KEY).agg(*amount_aggregates(), *pattern_aggregates(), *balance_aggregates(),
-                                         *counterparty_aggregates(), *activity_aggregates())
+                                         F.max(F.when(is_c, F.col("abs_amt"))).alias("max_credit"),
+                                         F.max(F.when(is_d, F.col("abs_amt"))).alias("max_debit"))
+    distinct = distinct_counts_by(enriched, KEY, {
+        "n_credit_cp": F.when(is_c, cp), "n_debit_cp": F.when(is_d, cp), "n_unique_cp": cp,
+        "n_active_days": F.to_date("ts"), "n_unique_mcc": F.col("mcc_code"), "n_unique_months": F.month("ts")})
+    d = distinct.withColumnRenamed(KEY, "_dk")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in d.columns if c != "_dk"]
+    one_pass = (one_pass.join(d, one_pass[KEY].eqNullSafe(d["_dk"]), how="left")
+                .select(*one_pass.columns, *counts))
     med = exact_median_by(enriched, [KEY], "abs_amt", alias="median_abs_amt")
     return (one_pass
             .join(med, on=KEY, how="left")
