@@ -101,32 +101,9 @@ def balance_aggregates() -> list[Column]:
 BALANCE_COLUMNS = ["account_id", "bal_min", "bal_max", "bal_mean", "bal_std", "bal_last"]
 
 
-def counterparty_aggregates() -> list[Column]:
-    """Distinct credit/debit counterparties and the largest credit and debit."""
-    is_c = F.col("txn_type") == "C"
-    is_d = F.col("txn_type") == "D"
-    cp = F.col("counterparty_id")
-    return [
-        F.count_distinct(F.when(is_c, cp)).alias("n_credit_cp"),
-        F.max(F.when(is_c, F.col("abs_amt"))).alias("max_credit"),
-        F.count_distinct(F.when(is_d, cp)).alias("n_debit_cp"),
-        F.max(F.when(is_d, F.col("abs_amt"))).alias("max_debit"),
-        F.count_distinct(cp).alias("n_unique_cp"),
-    ]
-
-
 COUNTERPARTY_COLUMNS = ["account_id", "n_credit_cp", "max_credit", "n_debit_cp", "max_debit", "n_unique_cp"]
 
 
-def activity_aggregates() -> list[Column]:
-    """Distinct active dates, merchant codes and month-of-year numbers."""
-    return [
-        F.count_distinct(F.to_date("ts")).alias("n_active_days"),
-        F.count_distinct("mcc_code").alias("n_unique_mcc"),
-        F.count_distinct(F.month("ts")).alias("n_unique_months"),
-    ]
-
-
 def mcc_spread(parsed: DataFrame) -> DataFrame:
     """Mean and max over merchant codes of the sample std of abs_amt in each code.
 
@@ -159,12 +136,39 @@ def balance_stats(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(KEY).agg(*balance_aggregates()).select(*BALANCE_COLUMNS)
 
 
+def counterparty_distinct_values() -> dict[str, Column]:
+    """The values whose distinct counts form the counterparty split."""
+    cp = F.col("counterparty_id")
+    return {"n_credit_cp": F.when(F.col("txn_type") == "C", cp), "n_debit_cp": F.when(F.col("txn_type") == "D", cp),
+            "n_unique_cp": cp}
+
+
+def activity_distinct_values() -> dict[str, Column]:
+    """Active dates, merchant codes and month-of-year numbers."""
+    return {"n_active_days": F.to_date("ts"), "n_unique_mcc": F.col("mcc_code"), "n_unique_months": F.month("ts")}
+
+
+def _with_distinct_counts(rows: DataFrame, aggregates: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Per-account ``aggregates`` plus distinct counts of ``values`` (0 when none)."""
+    d = distinct_counts_by(rows, KEY, values).withColumnRenamed(KEY, "_dk")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in values]
+    if aggregates:
+        base = rows.groupBy(KEY).agg(*aggregates)
+    else:
+        base = rows.select(KEY).distinct()
+    return base.join(d, base[KEY].eqNullSafe(d["_dk"]), how="left").select(*base.columns, *counts)
+
+
 def counterparty_split(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy(KEY).agg(*counterparty_aggregates()).select(*COUNTERPARTY_COLUMNS)
+    is_c = F.col("txn_type") == "C"
+    is_d = F.col("txn_type") == "D"
+    maxima = [F.max(F.when(is_c, F.col("abs_amt"))).alias("max_credit"),
+              F.max(F.when(is_d, F.col("abs_amt"))).alias("max_debit")]
+    return _with_distinct_counts(parsed, maxima, counterparty_distinct_values()).select(*COUNTERPARTY_COLUMNS)
 
 
 def activity_days_mcc_spread(parsed: DataFrame) -> DataFrame:
-    base = parsed.groupBy(KEY).agg(*activity_aggregates())
+    base = _with_distinct_counts(parsed, [], activity_distinct_values())
     return base.join(mcc_spread(parsed), on=KEY, how="left").select(*ACTIVITY_COLUMNS)
 
 
@@ -224,17 +228,12 @@ def txn_aggregate_table(enriched: DataFrame, parsed: DataFrame) -> DataFrame:
     """
     is_c = F.col("txn_type") == "C"
     is_d = F.col("txn_type") == "D"
-    cp = F.col("counterparty_id")
-    one_pass = enriched.groupBy(KEY).agg(*amount_aggregates(), *pattern_aggregates(), *balance_aggregates(),
-                                         F.max(F.when(is_c, F.col("abs_amt"))).alias("max_credit"),
-                                         F.max(F.when(is_d, F.col("abs_amt"))).alias("max_debit"))
-    distinct = distinct_counts_by(enriched, KEY, {
-        "n_credit_cp": F.when(is_c, cp), "n_debit_cp": F.when(is_d, cp), "n_unique_cp": cp,
-        "n_active_days": F.to_date("ts"), "n_unique_mcc": F.col("mcc_code"), "n_unique_months": F.month("ts")})
-    d = distinct.withColumnRenamed(KEY, "_dk")
-    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in d.columns if c != "_dk"]
-    one_pass = (one_pass.join(d, one_pass[KEY].eqNullSafe(d["_dk"]), how="left")
-                .select(*one_pass.columns, *counts))
+    one_pass = _with_distinct_counts(
+        enriched,
+        [*amount_aggregates(), *pattern_aggregates(), *balance_aggregates(),
+         F.max(F.when(is_c, F.col("abs_amt"))).alias("max_credit"),
+         F.max(F.when(is_d, F.col("abs_amt"))).alias("max_debit")],
+        {**counterparty_distinct_values(), **activity_distinct_values()})
     med = exact_median_by(enriched, [KEY], "abs_amt", alias="median_abs_amt")
     return (one_pass
             .join(med, on=KEY, how="left")
