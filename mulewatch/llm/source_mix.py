@@ -157,9 +157,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def apply_mix(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with each row as often as the mix takes it.
 
-    ``mix`` must hold one row for each id; rows without an id are left out.
+    Rows with a common id are all taken as often as the one taken most; rows
+    without an id count as having a common one.
     """
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies"))
-    return (docs.join(copies, F.col(doc_id) == F.col("__id"))
+    copies = (mix.groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
+              .where("__copies > 0"))
+    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col("__id")))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
             .drop("__id", "__copies", "__copy"))
