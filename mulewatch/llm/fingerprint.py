@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 #: Words of a piece.
-PIECE_WORDS = 6
+PIECE_WORDS = 16
 #: Cells of each table, as powers of two: those of the fingerprint, then those of each retry.
 WIDTHS = (3, 5, 7, 9)
 #: Marks of both versions for each of the dealt sketches.
@@ -33,32 +33,35 @@ BUCKETS_PER_TASK = 8
 def marks(text: str) -> str:
     """The sorted distinct marks of a text; no piece crosses a line."""
     pieces = rf"regexp_extract_all({text}, r'[^ \t-\r]++(?:[ \t\x0B-\r]++[^ \t-\r]++){{0,{PIECE_WORDS - 1}}}+', 0)"
-    return (f"array_sort(array_distinct(transform(transform({pieces}, piece -> xxhash64(piece)), "
+    return (f"sort_array(array_distinct(transform(transform({pieces}, piece -> xxhash64(piece)), "
             f"h -> (h & ~{CHECK}L) | (hash(shiftright(h, 24)) & {CHECK}L))))")
 
 
-def cells(of: str, width: int) -> str:
+def added(of: str, to: str, table: int, width: int) -> str:
+    """Cell ``to``, number i of a table, after adding (or taking out) those of some marks that belong to it."""
+    return (f"aggregate({of}, {to}, (cell, m) -> "
+            f"if((shiftright(m, {24 + width * (table + 1)}) & {(1 << width) - 1}L) = i, cell ^ m, cell))")
+
+
+def tables(of: str, width: int) -> str:
     """A sketch: three tables of 2^width cells, each the exclusive or of its marks."""
-    place = f"(shiftright(m, {24 + width} + {width} * shiftright(i, {width})) & {(1 << width) - 1})"
-    return (f"transform(sequence(0, {3 * (1 << width) - 1}), i -> "
-            f"aggregate({of}, 0L, (cell, m) -> if({place} = (i & {(1 << width) - 1}), cell ^ m, cell)))")
+    return f"array({', '.join(f'transform(sequence(0L, {(1 << width) - 1}L), i -> {added(of, "0L", t, width)})' for t in range(3))})"
 
 
 def subtract(a: str, b: str) -> str:
-    return f"zip_with({a}, {b}, (x, y) -> x ^ y)"
+    return f"zip_with({a}, {b}, (v, w) -> zip_with(v, w, (x, y) -> x ^ y))"
 
 
 def peel(difference: str, width: int) -> str:
     """How many marks a subtracted sketch holds, or null if they can't be recovered."""
-    lone = f"filter(state.cells, c -> c != 0 and (c & {CHECK}L) = (hash(shiftright(c, 24)) & {CHECK}L))"
-    place = f"(shiftright(m, {24 + width} + {width} * shiftright(i, {width})) & {(1 << width) - 1})"
-    without = (f"transform(state.cells, (c, i) -> aggregate(lone, c, (cell, m) -> "
-               f"if({place} = (i & {(1 << width) - 1}), cell ^ m, cell)))")
+    lone = " || ".join(f"filter(state.cells[{t}], c -> c != 0 and (c & {CHECK}L) = (hash(shiftright(c, 24)) & {CHECK}L))"
+                       for t in range(3))
+    left = ", ".join(f"transform(state.cells[{t}], (c, i) -> {added('lone', 'c', t, width)})" for t in range(3))
     step = (f"transform(array(array_distinct({lone})), lone -> named_struct("
-            f"'cells', {without}, 'found', state.found + size(lone), 'live', size(lone) > 0))[0]")
+            f"'cells', array({left}), 'found', state.found + size(lone), 'live', size(lone) > 0))[0]")
     return (f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', {difference}, 'found', 0L, 'live', true), "
             f"(state, turn) -> if(state.live, {step}, state), "
-            f"state -> if(forall(state.cells, c -> c = 0), state.found, cast(null as bigint)))")
+            f"state -> if(forall(state.cells, t -> forall(t, c -> c = 0)), state.found, cast(null as bigint)))")
 
 
 def dealt(a: str, b: str) -> str:
@@ -66,7 +69,7 @@ def dealt(a: str, b: str) -> str:
     bits = f"greatest(1, cast(ceil(log2((size({a}) + size({b}) + 1) / {MARKS})) as int))"
 
     def before(of: str) -> str:  # marks in earlier parts than ``part``, by halving steps
-        steps = ", ".join(str(1 << n) for n in range(26, -1, -1))
+        steps = ", ".join(str(1 << n) for n in range(22, -1, -1))
         return (f"aggregate(array({steps}), 0, (low, n) -> if(low + n <= size({of}) and "
                 f"shiftright({of}[low + n - 1], 64 - bits) + shiftleft(1L, bits - 1) < part, low + n, low))")
 
@@ -80,7 +83,7 @@ def dealt(a: str, b: str) -> str:
 
 def differing(a: str, b: str, sketch_a: str, sketch_b: str) -> str:
     """How many marks only one of two versions has: from the sketches, or else from larger ones."""
-    tries = [peel(subtract(cells("part.a", w), cells("part.b", w)), w) for w in WIDTHS]
+    tries = [peel(subtract(tables("part.a", w), tables("part.b", w)), w) for w in WIDTHS]
     rest = "cast(size(array_except(part.a, part.b)) + size(array_except(part.b, part.a)) as bigint)"
     larger = f"aggregate({dealt(a, b)}, 0L, (total, part) -> total + coalesce({', '.join(tries)}, {rest}))"
     return f"coalesce({peel(subtract(sketch_a, sketch_b), WIDTHS[0])}, {larger})"
@@ -94,7 +97,7 @@ def likeness(a: str, b: str, sketch_a: str, sketch_b: str) -> str:
 
 def fingerprint(sketch: str, of: str) -> str:
     """The number of marks and the sketch's cells as text."""
-    return f"concat(size({of}), ':', array_join(transform({sketch}, c -> lpad(hex(c), 16, '0')), ''))"
+    return f"concat(size({of}), ':', array_join(transform(flatten({sketch}), c -> lpad(hex(c), 16, '0')), ''))"
 
 
 def with_next_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -140,7 +143,7 @@ def compare_versions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
              .select("id", "edited", F.expr("cast(length(text) as bigint)").alias("n_chars"),
                      F.expr(marks("text")).alias("own"), F.expr(marks("edited")).alias("new"),
                      F.expr(marks("next_text")).alias("next"))
-             .select("*", *(F.expr(cells(c, WIDTHS[0])).alias(f"{c}_cells") for c in ("own", "new", "next"))))
+             .select("*", *(F.expr(tables(c, WIDTHS[0])).alias(f"{c}_cells") for c in ("own", "new", "next"))))
     return found.select(
         F.when(F.col("id") < last, F.col("id")).alias("doc_id"), "n_chars", "edited",
         F.expr(fingerprint("own_cells", "own")).alias("fingerprint"),
