@@ -31,11 +31,13 @@ SLICE_BYTES = 1 << 19
 KNOWN_WORDS, CLASS_WORDS, NEIGHBOURS = 1 << 18, 1 << 17, 32
 #: Classes of frequent words; one more holds the rest, another the ends of texts.
 CLASSES = 30
+#: Neighbours that a word must have had to get one of these classes.
+LEAST_SEEN = 4
 #: Weight rows of each feature: frequent words have their own, others share by hash, the last is the text's start.
 ROWS, OWN_ROWS = 4096, 3072
 FEATURES = 4
 #: Tokens of a gradient step, parts of the training texts, and the step size.
-STEP_TOKENS, ROUNDS, RATE = 8192, 3, 0.15
+STEP_TOKENS, ROUNDS, RATE = 4096, 3, 0.08
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5E0D0F7E87)
 #: Distinct words that a task counts before it passes the counts on.
@@ -189,7 +191,7 @@ def _word_classes(docs: DataFrame, words: Vocabulary, text: str) -> np.ndarray:
 
     found = _summed(_by_core(docs).mapInArrow(beside, "part int, values binary"))
     table = np.concatenate([found[k] for k in sorted(found)]).reshape(n, -1)
-    seen = table.sum(axis=1) > 0
+    seen = table.sum(axis=1) >= LEAST_SEEN
     table = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
     centres = table[:CLASSES].copy()  # the most frequent words
     weight = np.sqrt(np.sort(words.counts)[::-1][:n])

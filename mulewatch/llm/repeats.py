@@ -123,32 +123,35 @@ def _pack(docs: DataFrame, windows: Windows) -> DataFrame:
             text = np.searchsorted(first, runs.start, "right") - 1
             last = runs.start + runs.count + windows.size - 2
             data = raw.tobytes()
-            ids, rows = batch.column("id").to_numpy()[text], batch.column("row").to_numpy()[text]
             bucket = runs.gram.copy()
             if alone < len(bucket):
                 # equal words between different white space must meet, so their codes decide
                 low, high = runs.start[alone:], last[alone:] + 1
                 bucket[alone:] = _window_codes(windows, raw, start, end, low, high)
-            bucket = bucket.view(np.int64).copy()
-            places = runs.start - first[text]
-            packed: list[bytes | None] = []
-            for i, (a, b) in enumerate(zip(start[runs.start].tolist(), end[last].tolist())):
+            out: list[list] = []
+            for key, id_, row, place, count, a, b in zip(
+                    bucket.view(np.int64).tolist(), batch.column("id").to_numpy()[text].tolist(),
+                    batch.column("row").to_numpy()[text].tolist(), (runs.start - first[text]).tolist(),
+                    runs.count.tolist(), start[runs.start].tolist(), end[last].tolist()):
                 string = b" ".join(data[a:b].split()) if windows.words else data[a:b]
-                rank = (int(ids[i]), int(rows[i]), int(places[i])) if windows.within else (int(ids[i]),)
+                rank = (id_, row, place) if windows.within else (id_,)
                 best = seen.get(string)
                 if best is not None and best < rank:
-                    packed.append(None)
-                    bucket[i] = rows[i]
+                    before = out[-1] if out else None
+                    if before and before[5] is None and before[2] == row and before[3] + before[4] == place:
+                        before[4] += count  # goes on where the last known copy ends
+                    else:
+                        out.append([row, id_, row, place, count, None])
                     continue
                 if best is None:
                     held += len(string) + 150
                     if held > SEEN_BYTES:
                         seen, held = {}, 0
                 seen[string] = rank
-                packed.append(string)
+                out.append([key, id_, row, place, count, string])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket), pa.array(ids), pa.array(rows), pa.array(places.astype(np.int64)),
-                 pa.array(runs.count.astype(np.int32)), pa.array(packed, pa.binary())],
+                [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, kinds)],
                 names=["bucket", "id", "row", "start", "count", "packed"])
 
     return docs.select("id", "row", "text", "grams", "hot").mapInArrow(
