@@ -4,9 +4,10 @@ Two sets that overlap enough must share shingles at the beginning of any
 global order. Three orders filter the pairs before any two sets are compared:
 
 1. by hash, ascending: the first tenth or so of each set travels, and
-   overlapping sets share at least ``SPARE`` of these shingles;
-2. rare first, among those: the ``SPARE`` most frequent of them can be left
-   out, which is where passages that many documents quote end up;
+   overlapping sets share a known number of these shingles;
+2. rare first, among those: that many of the most frequent can be left out,
+   which is where passages that many documents quote end up, and a set with
+   too many shingles of its own drops out;
 3. by hash, descending: checked on the candidates' own sets.
 
 Equal sets are folded first. A list of documents with a common rare shingle
@@ -28,8 +29,8 @@ from mulewatch.operators.graph import connected_components
 from mulewatch.session import materialize
 
 SLICE_BYTES = 1 << 19
-#: Shingles shared beyond the least, as a share of a set's size class.
-SPARE = 0.1
+#: Shingles shared beyond the least: a share of a set's size class, or this many, which covers short texts whole.
+SPARE, SPARE_LEAST = 0.1, 120
 #: Sets whose first shingles a task remembers to have sent.
 REMEMBERED = 1_000_000
 #: Pivots of a list in the first round; each later round takes four times as many.
@@ -78,7 +79,8 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         if len(sent) >= REMEMBERED:
                             sent.clear()
                         sent.add(slot)
-                        spare = max(1, int(SPARE * (1 << (kind - 1))))
+                        sure = percent * (1 << (kind - 1)) // 100  # what two linked sets of this class share at least
+                        spare = max(1, int(SPARE * (1 << (kind - 1))), min(SPARE_LEAST, sure))
                         first = mix(found[:_missing(n, percent) + spare] + np.uint64(kind)).view(np.int64)
                     rows.append((doc_id, n, key, slot, kind == own, first))
             yield pa.RecordBatch.from_arrays(
@@ -144,37 +146,41 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("src", "dst", "a", "b").mapInArrow(check, "src long, dst long"))
 
 
+def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """token, pivot and set_key of a list's members after a pivot, in another part and of a fitting size."""
+    pivots = pivots.select("token", F.col("set_key").alias("pivot"), F.col("n_shingles").alias("size"),
+                           F.col("turn").alias("pivot_turn"), F.col("part").alias("pivot_part"))
+    return (lists.join(pivots, "token").where("turn > pivot_turn and part != pivot_part")
+            .where(100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")))
+
+
 def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """node (set key) and component_id of all linked sets."""
-    done, step, links, groups = 0, PIVOTS, None, None
+    """node (set key) and component_id of all linked sets.
+
+    At first each set is only compared with one pivot of all its lists, which
+    joins most of a large group. The pivots of what is still apart then take
+    turns until every pair of a list is compared or in one group.
+    """
+    done, step, links, groups = 0, 0, None, None
     active = lists.withColumn("part", F.col("set_key"))
-    while True:
-        m = active.select("token", F.col("set_key").alias("m_key"), F.col("n_shingles").alias("m_size"),
-                          F.col("turn").alias("m_turn"), F.col("part").alias("m_part"))
-        pivots = active.where(F.col("turn").between(done + 1, done + step))
-        pairs = (pivots.join(m, "token").where("m_turn > turn and m_part != part")
-                 .where(100 * F.least("n_shingles", "m_size") >= percent * F.greatest("n_shingles", "m_size"))
-                 .select(F.least("set_key", "m_key").alias("src"), F.greatest("set_key", "m_key").alias("dst"))
-                 .distinct())
+    while not active.isEmpty():
+        pairs = _pairs(active.where(F.col("turn").between(done + 1, done + max(step, 1))), active, percent)
+        if not step:
+            pairs = pairs.groupBy("set_key").agg(F.min_by("pivot", F.struct(F.xxhash64("pivot"), "pivot")).alias("pivot"))
+        pairs = pairs.select(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst")).distinct()
         found = materialize(_linked(pairs, sets, percent), "shingle-links")
-        links = found if links is None else links.unionByName(found)
-        done, step = done + step, step * 4
-        waiting = not lists.where(F.col("members") > done + 1).isEmpty()
         if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
             groups = materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
-        if not waiting:
-            return groups
-        active = lists.where(F.col("members") > done + 1)
-        if groups is None:
-            active = active.withColumn("part", F.col("set_key"))
-        else:
-            active = (active.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+        done, step = done + step, step * 4 or PIVOTS
+        active = active.where(F.col("members") > done + 1)
+        if groups is not None:
+            active = (active.drop("part").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
                       .withColumn("part", F.coalesce("component_id", "set_key")).drop("component_id"))
-            open_ = active.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-            active = active.join(open_.select("token"), "token", "left_semi")
+            apart = active.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+            active = active.join(apart.select("token"), "token", "left_semi")
         active = materialize(active, "shingle-open-lists")
-        if active.isEmpty():
-            return groups
+    return groups
 
 
 def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str = "doc_id",
