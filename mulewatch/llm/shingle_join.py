@@ -29,8 +29,10 @@ from mulewatch.operators.graph import connected_components
 from mulewatch.session import materialize
 
 SLICE_BYTES = 1 << 19
-#: Shingles shared beyond the least: a share of a set's size class, or this many, which covers short texts whole.
-SPARE, SPARE_LEAST = 0.1, 120
+#: Shingles sent beyond the fewest possible, as a share of a set's size class.
+SPARE = 0.1
+#: Sets of fewer than 2^WHOLE shingles send all of them.
+WHOLE = 8
 #: Sets whose first shingles a task remembers to have sent.
 REMEMBERED = 1_000_000
 #: Pivots of a list in the first round; each later round takes four times as many.
@@ -79,9 +81,8 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         if len(sent) >= REMEMBERED:
                             sent.clear()
                         sent.add(slot)
-                        sure = percent * (1 << (kind - 1)) // 100  # what two linked sets of this class share at least
-                        spare = max(1, int(SPARE * (1 << (kind - 1))), min(SPARE_LEAST, sure))
-                        first = mix(found[:_missing(n, percent) + spare] + np.uint64(kind)).view(np.int64)
+                        most = n if kind <= WHOLE else _missing(n, percent) + int(SPARE * (1 << (kind - 1)))
+                        first = mix(found[:most] + np.uint64(kind)).view(np.int64)
                     rows.append((doc_id, n, key, slot, kind == own, first))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(),
@@ -92,7 +93,11 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
-    """token, set_key, n_shingles, turn: sets that share one of their rarest first shingles."""
+    """token, set_key, n_shingles, common, turn: sets that share one of their rarest first shingles.
+
+    ``common`` is how many of a set's shingles others can have at most, known
+    where whole sets were sent.
+    """
     slots = prefixes.where("first is not null").dropDuplicates(["slot"])
     shared = (slots.select("slot", F.explode("first").alias("token"))
               .withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1"))
@@ -102,7 +107,8 @@ def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
     missing = F.col("n_shingles") - F.ceil(F.lit(percent) * F.col("n_shingles") / 100)
     sizes = slots.select("slot", "set_key", "n_shingles", F.size("first").alias("sent"))
     chosen = (rare.join(sizes, "slot").where(F.col("place") <= missing + 1 - (F.col("sent") - F.col("shared")))
-              .select("token", "set_key", "n_shingles"))
+              .select("token", "set_key", "n_shingles",
+                      F.when(F.col("sent") == F.col("n_shingles"), F.col("shared")).otherwise(F.col("n_shingles")).alias("common")))
     of_token = Window.partitionBy("token")
     return (chosen.withColumn("turn", F.row_number().over(of_token.orderBy(F.xxhash64("set_key"), "set_key")))
             .withColumn("members", F.count("*").over(of_token)).where("members > 1"))
@@ -147,11 +153,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """token, pivot and set_key of a list's members after a pivot, in another part and of a fitting size."""
+    """token, pivot and set_key of a list's members after a pivot, if in another part and able to overlap enough."""
     pivots = pivots.select("token", F.col("set_key").alias("pivot"), F.col("n_shingles").alias("size"),
-                           F.col("turn").alias("pivot_turn"), F.col("part").alias("pivot_part"))
+                           F.col("common").alias("pivot_common"), F.col("turn").alias("pivot_turn"), F.col("part").alias("pivot_part"))
+    overlap = F.least("common", "pivot_common")
     return (lists.join(pivots, "token").where("turn > pivot_turn and part != pivot_part")
-            .where(100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")))
+            .where(100 * overlap >= percent * (F.col("n_shingles") + F.col("size") - overlap)))
 
 
 def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
