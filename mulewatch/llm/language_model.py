@@ -3,8 +3,8 @@
 A word's probability is that of its class after the words before it, times
 its share of the class. Classes are groups of frequent words with similar
 neighbours; all rarer words, and one place for unseen ones, share a last class.
-The class is predicted from hashed features: each of the three words before
-(two of them skip what lies between) and the last two together.
+The class is predicted from hashed features: the word before, the one before
+that (which skips what lies between), and the two together.
 
 Word counts, neighbours and gradients all come from every training text.
 Each round of training takes a part of the texts: every task starts from the
@@ -35,9 +35,9 @@ CLASSES = 30
 LEAST_SEEN = 4
 #: Weight rows of each feature: frequent words have their own, others share by hash, the last is the text's start.
 ROWS, OWN_ROWS = 4096, 3072
-FEATURES = 4
+FEATURES = 3
 #: Tokens of a gradient step, parts of the training texts, and the step size.
-STEP_TOKENS, ROUNDS, RATE = 4096, 3, 0.08
+STEP_TOKENS, ROUNDS, RATE = 4096, 3, 0.06
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5E0D0F7E87)
 #: Distinct words that a task counts before it passes the counts on.
@@ -92,12 +92,12 @@ def _features(codes: np.ndarray, found: np.ndarray, first: np.ndarray, ranks: np
     rank = np.where(found >= 0, ranks[found], OWN_ROWS) if len(ranks) else np.full(len(codes), OWN_ROWS)
     row = np.where(rank < OWN_ROWS, rank, OWN_ROWS + (codes % np.uint64(ROWS - 1 - OWN_ROWS)).astype(np.int64))
     out = np.full((FEATURES, len(codes)), ROWS - 1)
-    for back in (1, 2, 3):
+    for back in (1, 2):
         inside = place[back:] >= back
         out[back - 1, back:][inside] = row[:-back][inside]
     pair = mix(codes[1:-1] * np.uint64(3) + codes[:-2]) % np.uint64(ROWS - 1)
     inside = place[2:] >= 2
-    out[3, 2:][inside] = pair[inside].astype(np.int64)
+    out[2, 2:][inside] = pair[inside].astype(np.int64)
     return out
 
 
