@@ -37,7 +37,7 @@ LEAST_SEEN = 4
 ROWS, OWN_ROWS = 4096, 3072
 FEATURES = 4
 #: Tokens of a gradient step, parts of the training texts, and the step size.
-STEP_TOKENS, ROUNDS, RATE = 4096, 3, 0.08
+STEP_TOKENS, ROUNDS, RATE = 2048, 3, 0.04
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5E0D0F7E87)
 #: Distinct words that a task counts before it passes the counts on.
