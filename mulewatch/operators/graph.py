@@ -164,7 +164,8 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     followed by one pointer jump (a node adopts its label's label), which
     shortens long chains geometrically. Labels only decrease and stay inside
     the component, so at the fixed point every node carries the smallest id
-    of its component. Returns ``node, component_id, component_size``.
+    of its component. Returns ``node, component_id, component_size``, and
+    raises if labels still change after ``max_iter`` rounds.
     """
     nb = _checkpoint(neighbours(edges))
     labels = _checkpoint(nodes_of(edges).select("node", F.col("node").alias("label")))
@@ -183,6 +184,8 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
         labels = jumped.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds; raise max_iter")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, on="label").select("node", F.col("label").alias("component_id"), "component_size")
 
@@ -243,7 +246,8 @@ def local_moving_communities(edges: DataFrame, start: DataFrame | None = None, m
     optimum. A node only ever joins a neighbour's community, so every
     community stays inside one connected component.
 
-    Returns ``(node, community)`` rows (a member node id) and the modularity.
+    Returns ``(node, community)`` rows (a member node id) and the modularity,
+    and raises if nodes can still gain after ``max_rounds`` rounds.
     """
     adj = materialize(_adjacency(edges), "adjacency")
     strength = adj.groupBy("node").agg(F.sum("w").alias("k"))
@@ -300,6 +304,8 @@ def local_moving_communities(edges: DataFrame, start: DataFrame | None = None, m
             kept = -1
         log.debug("local moves round %d: %d candidate moves, kept %s, modularity %.6f",
                   round_no, n_moves, "all" if kept > 0 else "conflict-free subset", q)
+    else:
+        raise RuntimeError(f"nodes still gain by moving after {max_rounds} rounds; raise max_rounds")
     return comm.select("node", F.col("c").alias("community")), q
 
 

@@ -185,3 +185,11 @@ def test_modularity_and_bridges_on_odd_rows(spark, odd):
     parts = {r["node"]: r["community_id"] for r in jobs.modularity_communities(spark, odd).collect()}
     bridges = {r["node"]: r["neighbor_communities"] for r in jobs.bridge_nodes(spark, odd).collect()}
     _modularity_laws(edge_rows, parts, bridges)
+
+
+def test_round_limits_raise_instead_of_returning_unfinished_labels(spark):
+    chain = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}", 1.0) for i in range(20)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="max_iter"):
+        g.connected_components(chain, max_iter=1)
+    with pytest.raises(RuntimeError, match="max_rounds"):
+        g.local_moving_communities(chain, max_rounds=1)
