@@ -35,7 +35,7 @@ SPARE = 0.1
 WHOLE = 8
 #: Sets whose first shingles a task remembers to have sent.
 REMEMBERED = 1_000_000
-#: Pivots of a list in the first round; each later round takes four times as many.
+#: Pivots of a list in the first round; each later round takes eight times as many.
 PIVOTS = 4
 
 
@@ -168,18 +168,22 @@ def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None
     joins most of a large group. The pivots of what is still apart then take
     turns until every pair of a list is compared or in one group.
     """
-    done, step, links, groups = 0, 0, None, None
+    done, step, links, groups, tried = 0, 0, None, None, None
     active = lists.withColumn("part", F.col("set_key"))
     while not active.isEmpty():
         pairs = _pairs(active.where(F.col("turn").between(done + 1, done + max(step, 1))), active, percent)
         if not step:
             pairs = pairs.groupBy("set_key").agg(F.min_by("pivot", F.struct(F.xxhash64("pivot"), "pivot")).alias("pivot"))
         pairs = pairs.select(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
+        pairs = materialize(pairs, "shingle-pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = materialize(_linked(pairs, sets, percent), "shingle-links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             groups = materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
-        done, step = done + step, step * 4 or PIVOTS
+        done, step = done + step, step * 8 or PIVOTS
         active = active.where(F.col("members") > done + 1)
         if groups is not None:
             active = (active.drop("part").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
