@@ -37,6 +37,8 @@ WHOLE = 8
 REMEMBERED = 1_000_000
 #: Pivots of a list in the first round; each later round takes eight times as many.
 PIVOTS = 4
+#: Sets on either side of a block of pairs that are compared together.
+BLOCK = 64
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -131,34 +133,47 @@ def _sets(docs: DataFrame, prefixes: DataFrame, lists: DataFrame, size: int) ->
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of set keys (src, dst) whose sets overlap enough."""
+    """The pairs of set keys (src, dst) whose sets overlap enough.
+
+    A block's sets travel once, however many of its pairs they are in.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "a"):
+        for batch in batches:
             good = []
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                last = [x[-_missing(len(x), percent) - 1:] for x in (a, b)]
-                if not len(np.intersect1d(*last, assume_unique=True)):
-                    good.append(False)
-                    continue
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                good.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst")],
-                                             names=["src", "dst"]).filter(pa.array(good, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("set_key").alias("src"), F.col("shingles").alias("a")), "src")
-            .join(sets.select(F.col("set_key").alias("dst"), F.col("shingles").alias("b")), "dst")
-            .select("src", "dst", "a", "b").mapInArrow(check, "src long, dst long"))
+            for pairs_, members in zip(batch.column("pairs"), batch.column("members")):
+                keys, found = members.values.flatten()
+                of_key = {k: np.frombuffer(x.as_buffer(), np.uint64) for k, x in zip(keys.to_pylist(), found)}
+                last = {k: x[-_missing(len(x), percent) - 1:] for k, x in of_key.items()}
+                for src, dst in zip(*(x.to_pylist() for x in pairs_.values.flatten())):
+                    if not len(np.intersect1d(last[src], last[dst], assume_unique=True)):
+                        continue
+                    a, b = of_key[src], of_key[dst]
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    if 100 * both >= percent * (len(a) + len(b) - both):
+                        good.append((src, dst))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in good], pa.int64()) for i in (0, 1)],
+                                             names=["src", "dst"])
+
+    members = (pairs.select("block", F.explode(F.array("src", "dst")).alias("set_key")).distinct().join(sets, "set_key")
+               .groupBy("block").agg(F.collect_list(F.struct("set_key", "shingles")).alias("members")))
+    return (pairs.groupBy("block").agg(F.collect_list(F.struct("src", "dst")).alias("pairs"))
+            .join(members, "block").select("pairs", "members").mapInArrow(check, "src long, dst long"))
 
 
 def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """token, pivot and set_key of a list's members after a pivot, if in another part and able to overlap enough."""
+    """pivot and set_key of a list's members after a pivot, if in another part and able to overlap enough.
+
+    ``block`` names a square of a list's pairs: at most BLOCK pivots by BLOCK
+    members, fewer where sets are large, so that its sets fit into one row.
+    """
     pivots = pivots.select("token", F.col("set_key").alias("pivot"), F.col("n_shingles").alias("size"),
                            F.col("common").alias("pivot_common"), F.col("turn").alias("pivot_turn"), F.col("part").alias("pivot_part"))
-    overlap = F.least("common", "pivot_common")
+    overlap, larger = F.least("common", "pivot_common"), F.greatest("n_shingles", "size")
+    width = F.when(larger < 1 << 11, BLOCK).when(larger < 1 << 15, BLOCK // 8).otherwise(1)
     return (lists.join(pivots, "token").where("turn > pivot_turn and part != pivot_part")
-            .where(100 * overlap >= percent * (F.col("n_shingles") + F.col("size") - overlap)))
+            .where(100 * overlap >= percent * (F.col("n_shingles") + F.col("size") - overlap))
+            .withColumn("block", F.xxhash64("token", width, F.floor(F.col("pivot_turn") / width), F.floor(F.col("turn") / width))))
 
 
 def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
@@ -173,12 +188,14 @@ def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None
     while not active.isEmpty():
         pairs = _pairs(active.where(F.col("turn").between(done + 1, done + max(step, 1))), active, percent)
         if not step:
-            pairs = pairs.groupBy("set_key").agg(F.min_by("pivot", F.struct(F.xxhash64("pivot"), "pivot")).alias("pivot"))
-        pairs = pairs.select(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst")).distinct()
+            nearest = F.min_by(F.struct("pivot", "block", "members"), F.struct(F.xxhash64("pivot"), "pivot"))
+            pairs = pairs.groupBy("set_key").agg(nearest.alias("nearest")).select("set_key", "nearest.*")
+        pairs = (pairs.groupBy(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst"))
+                 .agg(F.max_by("block", F.struct("members", "block")).alias("block")))
         if tried is not None:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, "shingle-pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
         found = materialize(_linked(pairs, sets, percent), "shingle-links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
