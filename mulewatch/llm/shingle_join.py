@@ -12,7 +12,8 @@ global order. Three orders filter the pairs before any two sets are compared:
 
 Equal sets are folded first. A list of documents with a common rare shingle
 doesn't emit all its pairs: a few pivots are compared with the others, and
-what has become one group needs no further comparison.
+what has become one group needs no further comparison. Long lists that are
+still apart travel in runs of sets, and a task compares two whole runs.
 """
 
 from __future__ import annotations
@@ -35,10 +36,14 @@ SPARE = 0.1
 WHOLE = 8
 #: Sets whose first shingles a task remembers to have sent.
 REMEMBERED = 1_000_000
-#: Pivots of a list in the first round; each later round takes eight times as many.
+#: Pivots that each list's members are compared with.
 PIVOTS = 4
 #: Sets on either side of a block of pairs that are compared together.
 BLOCK = 64
+#: Sets in a run of a long list, fewer where sets are large.
+RUN = 1024
+#: Shingles that a task compares a run by at a time.
+COLUMNS = 8192
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -132,6 +137,12 @@ def _sets(docs: DataFrame, prefixes: DataFrame, lists: DataFrame, size: int) ->
             .mapInArrow(read, "set_key long, shingles binary").dropDuplicates(["set_key"]))
 
 
+def _packed(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row per block with all its sets."""
+    return (members.join(sets, "set_key").groupBy("block")
+            .agg(F.collect_list(F.struct("set_key", "shingles")).alias("members")))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of set keys (src, dst) whose sets overlap enough.
 
@@ -155,10 +166,52 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in good], pa.int64()) for i in (0, 1)],
                                              names=["src", "dst"])
 
-    members = (pairs.select("block", F.explode(F.array("src", "dst")).alias("set_key")).distinct().join(sets, "set_key")
-               .groupBy("block").agg(F.collect_list(F.struct("set_key", "shingles")).alias("members")))
+    members = pairs.select("block", F.explode(F.array("src", "dst")).alias("set_key")).distinct()
     return (pairs.groupBy("block").agg(F.collect_list(F.struct("src", "dst")).alias("pairs"))
-            .join(members, "block").select("pairs", "members").mapInArrow(check, "src long, dst long"))
+            .join(_packed(members, sets), "block").select("pairs", "members").mapInArrow(check, "src long, dst long"))
+
+
+def first_reached(found: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of shingles the place of the first set that a chain of links reaches."""
+    size = np.array([len(x) for x in found])
+    _, column, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(found)), size), seen[column] > 1
+    owner, column = owner[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.diag(size - np.bincount(owner, minlength=len(found)))
+    for start in range(0, int((seen > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(found), COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        both += (has @ has.T).astype(np.int64)
+    linked = 100 * both >= percent * (size[:, None] + size - both)
+    reached, before = np.arange(len(found)), None
+    while before is None or (reached != before).any():
+        before = reached
+        reached = np.where(linked, reached, len(found)).min(axis=1)
+        reached = reached[reached]
+    return reached
+
+
+def _linked_runs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) from each set to the first of its group, every two sets of each list compared."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                keys, found = members.values.flatten()
+                keys = keys.to_numpy()
+                first = keys[first_reached([np.frombuffer(x.as_buffer(), np.uint64) for x in found], percent)]
+                yield pa.RecordBatch.from_arrays([pa.array(x[keys != first]) for x in (first, keys)], names=["src", "dst"])
+
+    largest = F.max("n_shingles").over(Window.partitionBy("token"))
+    width = F.when(largest < 1 << 11, RUN).when(largest < 1 << 15, RUN // 16).otherwise(RUN // 128)
+    run, last = F.floor((F.col("turn") - 1) / F.col("width")), F.floor((F.col("members") - 1) / F.col("width"))
+    others = F.when(last == 0, F.array(last)).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), last), F.array(run)))
+    members = (lists.withColumn("width", width).select("token", "set_key", run.alias("run"), F.explode(others).alias("other"))
+               .select("set_key", F.xxhash64("token", F.least("run", "other"), F.greatest("run", "other")).alias("block")))
+    return _packed(members, sets).select("members").mapInArrow(check, "src long, dst long").distinct()
 
 
 def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
@@ -176,39 +229,42 @@ def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
             .withColumn("block", F.xxhash64("token", width, F.floor(F.col("pivot_turn") / width), F.floor(F.col("turn") / width))))
 
 
-def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose sets aren't all in one group yet, with each set's group as ``part``."""
+    lists = (lists.drop("part").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+             .withColumn("part", F.coalesce("component_id", "set_key")).drop("component_id"))
+    apart = lists.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return lists.join(apart.select("token"), "token", "left_semi")
+
+
+def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node (set key) and component_id of all linked sets.
 
     At first each set is only compared with one pivot of all its lists, which
-    joins most of a large group. The pivots of what is still apart then take
-    turns until every pair of a list is compared or in one group.
+    joins most of a large group, then with a few pivots of each list. Lists
+    with more sets that are still apart are compared as a whole.
     """
-    done, step, links, groups, tried = 0, 0, None, None, None
-    active = lists.withColumn("part", F.col("set_key"))
-    while not active.isEmpty():
-        pairs = _pairs(active.where(F.col("turn").between(done + 1, done + max(step, 1))), active, percent)
-        if not step:
-            nearest = F.min_by(F.struct("pivot", "block", "members"), F.struct(F.xxhash64("pivot"), "pivot"))
-            pairs = pairs.groupBy("set_key").agg(nearest.alias("nearest")).select("set_key", "nearest.*")
-        pairs = (pairs.groupBy(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst"))
-                 .agg(F.max_by("block", F.struct("members", "block")).alias("block")))
-        if tried is not None:
-            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
-        pairs = materialize(pairs, "shingle-pairs")
-        tried = pairs.select("src", "dst") if tried is None else tried.unionByName(pairs.select("src", "dst"))
-        found = materialize(_linked(pairs, sets, percent), "shingle-links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
-        done, step = done + step, step * 8 or PIVOTS
-        active = active.where(F.col("members") > done + 1)
-        if groups is not None:
-            active = (active.drop("part").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-                      .withColumn("part", F.coalesce("component_id", "set_key")).drop("component_id"))
-            apart = active.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-            active = active.join(apart.select("token"), "token", "left_semi")
-        active = materialize(active, "shingle-open-lists")
-    return groups
+    lists = lists.withColumn("part", F.col("set_key"))
+    pairs = _pairs(lists.where("turn = 1"), lists, percent)
+    nearest = F.min_by(F.struct("pivot", "block", "members"), F.struct(F.xxhash64("pivot"), "pivot"))
+    tried = materialize(_once(pairs.groupBy("set_key").agg(nearest.alias("nearest")).select("set_key", "nearest.*")), "shingle-pairs")
+    links = materialize(_linked(tried, sets, percent), "shingle-links")
+    lists = materialize(_apart(lists, _components(links)), "shingle-open-lists")
+
+    pairs = _once(_pairs(lists.where(F.col("turn") <= PIVOTS), lists, percent)).join(tried, ["src", "dst"], "left_anti")
+    links = links.unionByName(materialize(_linked(materialize(pairs, "shingle-pairs"), sets, percent), "shingle-links"))
+    lists = _apart(lists.where(F.col("members") > PIVOTS + 1), _components(links))
+    return _components(links.unionByName(materialize(_linked_runs(lists, sets, percent), "shingle-links")))
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """src, dst and block of each pair, in the longest of its lists."""
+    return (pairs.groupBy(F.least("set_key", "pivot").alias("src"), F.greatest("set_key", "pivot").alias("dst"))
+            .agg(F.max_by("block", F.struct("members", "block")).alias("block")))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
 
 
 def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str = "doc_id",
@@ -226,9 +282,8 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str =
     rows = prefixes.where("own").select("doc_id", "n_shingles", F.col("set_key").alias("part"))
     if not lists.isEmpty():
         groups = _groups(lists, materialize(_sets(docs, prefixes, lists, size), "shingle-sets"), percent)
-        if groups is not None:
-            rows = (rows.join(groups.withColumnRenamed("node", "part"), "part", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("component_id", "part").alias("part")))
+        rows = (rows.join(groups.withColumnRenamed("node", "part"), "part", "left")
+                .select("doc_id", "n_shingles", F.coalesce("component_id", "part").alias("part")))
     least = rows.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(least, "part", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))

@@ -1,10 +1,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from mulewatch.llm import shingle_join
-from mulewatch.llm.shingle_join import drop_near_copies, near_groups
+from mulewatch.llm.shingle_join import drop_near_copies, first_reached, near_groups
 
 
 def corpus() -> list[tuple[int | None, str | None, str]]:
@@ -48,9 +49,10 @@ def brute(rows, size, percent):
     return sorted((i, len(s), root(i)) for i, s in sets.items())
 
 
-@pytest.mark.parametrize(("size", "percent", "pivots"), [(3, 90, 4), (5, 80, 1)])
-def test_groups_equal_brute_force(spark, monkeypatch, size, percent, pivots):
-    monkeypatch.setattr(shingle_join, "PIVOTS", pivots)
+@pytest.mark.parametrize(("size", "percent", "pivots", "run", "columns"), [(3, 90, 4, 1024, 8192), (5, 80, 1, 3, 50)])
+def test_groups_equal_brute_force(spark, monkeypatch, size, percent, pivots, run, columns):
+    for name, value in (("PIVOTS", pivots), ("RUN", run), ("COLUMNS", columns)):
+        monkeypatch.setattr(shingle_join, name, value)
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(3)
     want = brute(rows, size, percent)
@@ -62,6 +64,12 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, percent, pivots):
         assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, least in want if i == least]
 
 
+def test_chain_of_links_in_a_run():
+    sets = [np.arange(i * 2, i * 2 + 20, dtype=np.uint64) for i in (3, 0, 2, 1, 40, 41)]
+    assert first_reached(sets, 80).tolist() == [0, 0, 0, 0, 4, 4]
+    assert first_reached(sets, 90).tolist() == [0, 1, 2, 3, 4, 5]
+
+
 def test_empty_table_and_missing_ids(spark):
     assert near_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d")], "doc_id long, text string")
