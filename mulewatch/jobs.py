@@ -8,6 +8,9 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,14 @@ from mulewatch.operators import metrics, quality
 from mulewatch.plans import checks, geo, labels, salary, static, temporal, windows
 from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
-from mulewatch.session import ensure_utc, scratch_path
+from mulewatch.session import ensure_utc, materialize, scratch_path, shared_dir
+from mulewatch.sources.compact import file_state
 from mulewatch.sources.tables import TABLES, Tables, table_path
 from mulewatch.sources.transactions import enrich_transactions as _enrich
 from mulewatch.sources.transactions import parse_transactions as _parse
+from mulewatch.sources.transactions import unreadable_time_counts
+
+LOG = logging.getLogger("mulewatch")
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -39,7 +46,9 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- transactions -----------------------------------------------------------
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed transaction rows with a readable time."""
+    """Typed transaction rows with a readable time; the number of dropped rows is logged."""
+    counts = unreadable_time_counts(_tables(spark, data_dir).transactions).first()
+    LOG.warning("%d of %d rows dropped for an unreadable time", counts.rows_dropped_unreadable_time, counts.rows_in)
     return parsed_rows(spark, data_dir)
 
 
@@ -289,7 +298,7 @@ def _master_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static features per labelled and test account from the dimension star join."""
-    return static.master_static_table(_tables(spark, data_dir))
+    return materialize(static.master_static_table(_tables(spark, data_dir)), "master-static")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,10 +459,14 @@ def dimension_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_quality(cols)
 
 
-def validate_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass/fail report of the fixed checks over the transaction tables."""
-    return checks.validate_consolidated(spark, _raw(spark, data_dir, "transactions"),
-                                        _raw(spark, data_dir, "transactions_additional"))
+def validate_consolidated(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Pass/fail report of the fixed checks over the transaction tables, also written as a table.
+
+    With ``strict``, a failed check raises after the report is written.
+    """
+    report = materialize(checks.validate_consolidated(spark, _raw(spark, data_dir, "transactions"),
+                                                      _raw(spark, data_dir, "transactions_additional")), "validation")
+    return quality.fail_on_errors(report) if strict else report
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,8 +476,10 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that fail the basic rules, with the first failed rule."""
-    return checks.quarantine_bad_transactions(_tables(spark, data_dir).transactions)[1]
+    """Rows that fail the basic rules, with the first failed rule; both halves are written as tables."""
+    clean, bad = checks.quarantine_bad_transactions(_tables(spark, data_dir).transactions)
+    materialize(clean, "transactions-clean")
+    return materialize(bad, "transactions-quarantine")
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,6 +616,12 @@ def window_iou(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_iou(predicted, t.train_labels)
 
 
+def window_iou_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean overlap of assigned and labelled windows per fold and over all labelled mules."""
+    t = _tables(spark, data_dir)
+    return windows.window_iou_report(window_iou(spark, data_dir), t.train_labels, t.prior_scores)
+
+
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, predicted mules, windows given and score range of the scored test accounts."""
     t = _tables(spark, data_dir)
@@ -663,45 +684,56 @@ def _cv_inputs(spark: SparkSession, data_dir: str):
     return model.model_inputs(matrix, folds, weights)
 
 
+def _trained(spark: SparkSession, data_dir: str, params):
+    """Scores, fold models and feature names for the given settings.
+
+    They are kept in the shared folder under the settings and the state of the
+    input files, so jobs on the same tables train once.
+    """
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    files = [f for name in TABLES for f in sorted(getattr(t, name).inputFiles())]
+    state = "\n".join([repr(params), *(file_state(spark, f) for f in files)])
+    folder = f"{shared_dir(spark)}/cv-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+    found = model.stored_cv(spark, folder, lambda: _cv_inputs(spark, data_dir), params)
+    for row in model.fold_aucs(found[0], t.train_labels).collect():
+        LOG.warning("fold %s: AUC %s", row.fold, row.auc)
+    return found
+
+
 def train_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores for labelled accounts and fold-averaged scores for test accounts."""
     from mulewatch.plans import model
-    train, test, _ = _cv_inputs(spark, data_dir)
-    scores, _ = model.train_cv(train, test, model.FAST_PARAMS)
-    return scores
+    return _trained(spark, data_dir, model.TreeParams())[0]
 
 
 def blend_two_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend of two tree learners with the weight that maximises out-of-fold AUC."""
     from mulewatch.plans import model
-    t = _tables(spark, data_dir)
-    train, test, _ = _cv_inputs(spark, data_dir)
-    a, _ = model.train_cv(train, test, model.FAST_PARAMS)
-    b, _ = model.train_cv(train, test, model.FAST_SECOND)
-    blended, _ = model.blend(a, b, t.train_labels)
+    first, second = (_trained(spark, data_dir, p)[0] for p in (model.TreeParams(), model.SECOND_LEARNER))
+    blended, aucs = model.blend(first, second, _tables(spark, data_dir).train_labels)
+    for row in aucs.orderBy("w").collect():
+        LOG.warning("weight %s: AUC %s", row.w, row.auc)
     return blended
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the fold models' averaged, normalised gain importance."""
     from mulewatch.plans import model
-    train, test, features = _cv_inputs(spark, data_dir)
-    _, models = model.train_cv(train, test, model.FAST_PARAMS)
-    rows = model.feature_importance(models, features)
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    _, models, features = _trained(spark, data_dir, model.TreeParams())
+    return spark.createDataFrame(model.feature_importance(models, features), "feature string, importance double, rank int")
 
 
 def final_scoring_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated cross-validated scores and suspicious windows per test account."""
+    """Calibrated cross-validated scores and suspicious windows per test account, also written as CSV."""
     from mulewatch.plans import model
     t = _tables(spark, data_dir)
-    train, test, _ = _cv_inputs(spark, data_dir)
-    scores, _ = model.train_cv(train, test, model.FAST_PARAMS)
+    scores = _trained(spark, data_dir, model.TreeParams())[0]
     calibrated = model.calibrate(scores, t.train_labels).select(
         "account_id", F.col("calibrated").alias("score"))
     inputs = windows.window_inputs(t.test_accounts, calibrated, *_window_parts(spark, data_dir))
     w = windows.assign_windows(inputs, threshold=windows.THRESHOLD)
-    return w.select("account_id", "is_mule", "suspicious_start", "suspicious_end")
+    return windows.read_scores_csv(spark, windows.write_scores_csv(w, scratch_path(spark, "submission-csv")))
 
 
 def _window_parts(spark: SparkSession, data_dir: str):
@@ -768,9 +800,8 @@ def dormancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity-based community of every graph node (final modularity is logged)."""
-    import logging
     parts, q = graph_ops.modularity_communities(gf.weighted(_edges(spark, data_dir)))
-    logging.getLogger("mulewatch").info("final modularity %.6f", q)
+    LOG.warning("final modularity %.6f", q)
     return parts
 
 

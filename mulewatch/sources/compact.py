@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """Path, length and time of a file: changes whenever the file does."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{path} {status.getLen()} {status.getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (fails if it exists, so markers are written once)."""
     fs, p = _fs(spark, path)
@@ -60,6 +68,21 @@ def nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def _conformed(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+    """All rows of the files, with each column cast to its type in ``schema``, null where a file lacks it.
+
+    Files of one layout are scanned together. A value that the type can't hold
+    raises, since values must not change.
+    """
+    alike: dict[str, list[str]] = {}
+    for file in files:
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    parts = [spark.read.parquet(*same) for same in alike.values()]
+    return reduce(DataFrame.unionByName, [
+        part.select(*[(F.col(c.name) if c.name in part.columns else F.lit(None)).cast(c.dataType).alias(c.name)
+                      for c in schema]) for part in parts])
+
+
 def compact(spark: SparkSession, pattern: str, out: str, files_per_batch: int = 64,
             files_per_output: int = 4) -> DataFrame:
     """Consolidate every Parquet part matching ``pattern`` into ``out``.
@@ -76,7 +99,7 @@ def compact(spark: SparkSession, pattern: str, out: str, files_per_batch: int =
     batches = [files[i:i + files_per_batch] for i in range(0, len(files), files_per_batch)]
     expected = 0
     for i, batch in enumerate(batches):
-        part = spark.read.schema(schema).parquet(*batch)
+        part = _conformed(spark, batch, schema)
         n_in = part.count()
         expected += n_in
         batch_dir = f"{out}/batch-{i:05d}"
@@ -105,9 +128,3 @@ def read_compacted(spark: SparkSession, out: str, n_batches: int | None = None)
         batch_dirs = batch_dirs[:n_batches]
     attempts = [a for a in (_committed_attempt(spark, d) for d in batch_dirs) if a is not None]
     return spark.read.parquet(*attempts)
-
-
-def row_count_check(df: DataFrame, expected: int) -> None:
-    got = df.agg(F.count(F.lit(1))).first()[0]
-    if got != expected:
-        raise RuntimeError(f"expected {expected} rows, found {got}")

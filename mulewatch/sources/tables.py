@@ -62,14 +62,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_parts(spark: SparkSession, pattern: str, schema: str | None = None) -> DataFrame:
-    """Read every Parquet part matching a path or glob pattern."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(pattern)
-
-
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).transactions``."""
 
