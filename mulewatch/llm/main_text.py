@@ -2,10 +2,11 @@
 
 Every text node has a root-to-leaf path of tags with their class names. Text
 length and punctuation are summed per path; running prose gives long,
-punctuated paths, navigation gives many short ones. The sums are smoothed
-over neighbouring blocks of the page and fused over the section that holds
-them, and the sections that reach a share of the best one are the content.
-All blocks of a content section stay, headings and one-word paragraphs too.
+punctuated paths, navigation gives many short ones. The sums, smoothed over
+neighbouring blocks of the page, add up in the elements that hold them, and
+the smallest container of most of the prose is the content: the article or
+main element where there is one. All its blocks stay, headings and one-word
+paragraphs too, except for page furniture.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from mulewatch.llm.arrow import slices, texts
 
-#: Share of the best section's score that makes a section content.
-THRESHOLD = 0.4
+#: Links that make a list of links, if most of its text is in them.
+LIST_LINKS = 3
 
 #: Elements that have no end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -31,9 +32,11 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "th", "thead", "tr", "ul"}
 #: Elements whose text can be judged together.
 SECTIONS = {"article", "body", "div", "html", "main", "section", "td"}
+#: Elements whose text is never shown as part of a page's prose.
+SILENT = {"button", "head", "iframe", "noscript", "object", "option", "script", "select", "style", "svg", "template",
+          "textarea", "title"}
 #: Elements that never hold an article's text.
-ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "nav", "noscript", "object", "option",
-         "script", "select", "style", "svg", "template", "textarea", "title"}
+ASIDE = {"aside", "dialog", "footer", "form", "nav"}
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer"
@@ -43,26 +46,30 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
 class _Page(HTMLParser):
-    """Collects blocks of text with their path and section."""
+    """Collects elements, and blocks of text with their path."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, path so far, section number, whether it is furniture.
+        #: Open elements: tag, path so far, number, whether its text is left out.
         self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
-        self.blocks: list[tuple[str, int, str]] = []
-        self.parts: list[str] = []
-        self.at = ("", 0)
-        self.inside = {0: -1}  # the section that holds a section
+        #: Of each element: its tag, the element around it, and whether it looks like furniture.
+        self.tags, self.parents, self.marked = [""], [0], [False]
+        #: Path, block element, and the pieces of text with the element that holds each.
+        self.blocks: list[tuple[str, int, list[tuple[int, str]]]] = []
+        self.parts: list[tuple[int, str]] = []
+        self.path = ""
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((*self.at, text))
+        if any(not text.isspace() for _, text in self.parts):
+            holder = self.parts[0][0]
+            while holder and self.tags[holder] not in BLOCKS:
+                holder = self.parents[holder]
+            self.blocks.append((self.path, holder, self.parts))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "br":
-            self.parts.append(" ")
+        if tag == "br" and self.parts:
+            self.parts.append((self.parts[-1][0], " "))
         if tag in BLOCKS:
             self.end_block()
             self._close("p", BLOCKS - {"p"})
@@ -70,15 +77,14 @@ class _Page(HTMLParser):
                 self._close(tag, {"ul", "ol", "dl", "table"})
         if tag in VOID:
             return
-        _, path, section, aside = self.open[-1]
+        _, path, around, silent = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inner = any(x[0] in ("article", "main") for x in self.open)
-        aside = (aside or tag in ASIDE or tag == "header" and not inner
-                 or tag not in ("html", "body", "article", "main") and bool(named) and bool(FURNITURE.search(named)))
-        if tag in SECTIONS:
-            self.inside[len(self.inside)] = section
-            section = len(self.inside) - 1
-        self.open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", section, aside))
+        self.marked.append(
+            tag in ASIDE or tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
+            or tag not in ("html", "body", "article", "main") and bool(named) and bool(FURNITURE.search(named)))
+        self.tags.append(tag)
+        self.parents.append(around)
+        self.open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", len(self.tags) - 1, silent or tag in SILENT))
 
     def _close(self, tag: str, stop: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -94,11 +100,50 @@ class _Page(HTMLParser):
         self._close(tag, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        _, path, section, aside = self.open[-1]
-        if not aside:
+        _, path, element, silent = self.open[-1]
+        if not silent:
             if not self.parts:
-                self.at = path, section
-            self.parts.append(data)
+                self.path = path
+            self.parts.append((element, data))
+
+    def around(self, element: int) -> set[int]:
+        """The element and all that hold it."""
+        found = {0}
+        while element:
+            found.add(element)
+            element = self.parents[element]
+        return found
+
+    def sums(self, values: list[float]) -> list[float]:
+        """Each element's value with those of all elements in it."""
+        values = list(values)
+        for i in range(len(values) - 1, 0, -1):
+            values[self.parents[i]] += values[i]
+        return values
+
+    def inherited(self, values: list[bool]) -> list[int]:
+        """How many of an element and those around it have the value."""
+        found = [int(values[0])]
+        for i in range(1, len(values)):
+            found.append(found[self.parents[i]] + values[i])
+        return found
+
+
+def _scores(page: _Page) -> list[float]:
+    """Each block's tag-path ratio, smoothed over its neighbours."""
+    paths: dict[str, list[int]] = {}  # nodes, characters and punctuation marks of each path
+    for path, _, parts in page.blocks:
+        text = " ".join("".join(x for _, x in parts).split())
+        sums = paths.setdefault(path, [0, 0, 0])
+        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
+            sums[i] += n
+    ratio = [(1 + marks) * chars / nodes for nodes, chars, marks in (paths[path] for path, _, _ in page.blocks)]
+    return [sum(ratio[max(0, i - 1):i + 2]) / len(ratio[max(0, i - 1):i + 2]) for i in range(len(ratio))]
+
+
+def _smallest(page: _Page, scores: list[float]) -> int:
+    """The smallest section with more than half of the score."""
+    return max((i for i, x in enumerate(scores) if 2 * x > scores[0] and (not i or page.tags[i] in SECTIONS)), default=0)
 
 
 def extract(html: str) -> str:
@@ -107,30 +152,35 @@ def extract(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
-    if not blocks:
+    if not page.blocks:
         return ""
-    paths: dict[str, list[int]] = {}  # nodes, characters and punctuation marks of each path
-    for path, _, text in blocks:
-        sums = paths.setdefault(path, [0, 0, 0])
-        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)))):
-            sums[i] += n
-    ratio = [(1 + marks) * chars / nodes for nodes, chars, marks in (paths[path] for path, _, _ in blocks)]
-    smooth = [sum(ratio[max(0, i - 1):i + 2]) / len(ratio[max(0, i - 1):i + 2]) for i in range(len(ratio))]
-    fused: dict[int, float] = {}
-    for (_, section, _), score in zip(blocks, smooth):
-        fused[section] = fused.get(section, 0) + score
-    least = THRESHOLD * max(fused.values())
-    content = {s for s, score in fused.items() if score >= least}
-
-    def within(section: int) -> bool:
-        while section >= 0:
-            if section in content:
-                return True
-            section = page.inside[section]
-        return False
-
-    return "\n".join(text for _, section, text in blocks if within(section))
+    size = len(page.tags)
+    scores, chars, linked = [0.0] * size, [0] * size, [0] * size
+    furniture, links = page.inherited(page.marked), page.inherited([x == "a" for x in page.tags])
+    for (_, holder, parts), score in zip(page.blocks, _scores(page)):
+        scores[holder] += 0 if furniture[holder] else score
+        for element, text in parts:
+            n = len(text.strip())
+            chars[element] += n
+            linked[element] += n if links[element] else 0
+    total, chars, linked = map(page.sums, (scores, chars, linked))
+
+    articles = page.inherited([x in ("article", "main") for x in page.tags])
+    lead = max((i for i in range(size) if page.tags[i] in ("article", "main") and articles[i] == 1 and chars[i]),
+               key=total.__getitem__, default=0)
+    if lead and 2 * total[lead] >= total[0]:
+        inside = page.inherited([i == lead for i in range(size)])
+    else:  # all of the page but lists of links beside the content
+        counts = page.sums([x == "a" for x in page.tags])
+        content = {lead, _smallest(page, total)}
+        near = set().union(*map(page.around, content))
+        within = page.inherited([i > 0 and i in content for i in range(size)])
+        lists = page.inherited([i not in near and not within[i] and counts[i] >= LIST_LINKS and 2 * linked[i] > chars[i]
+                                for i in range(size)])
+        inside = [not x for x in lists]
+    lines = (" ".join("".join(text for element, text in parts if not furniture[element]).split())
+             for _, holder, parts in page.blocks if inside[holder])
+    return "\n".join(filter(None, lines))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
