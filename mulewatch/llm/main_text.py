@@ -7,6 +7,9 @@ neighbouring blocks of the page, add up in the elements that hold them, and
 the smallest container of most of the prose is the content: the article or
 main element where there is one. All its blocks stay, headings and one-word
 paragraphs too, except for page furniture.
+
+Names such as "sidebar" lower the score of what they hold. They make an
+element furniture only if it holds neither the article nor most of the prose.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from mulewatch.llm.arrow import slices, texts
 
+#: What is left of a block's score for each element around it that is named or tagged like furniture.
+EVIDENCE = 0.25
+#: Blocks that an element named like furniture must have to count as the page's prose.
+PROSE_BLOCKS = 3
 #: Links that make a list of links, if most of its text is in them.
 LIST_LINKS = 3
 
@@ -35,13 +42,15 @@ SECTIONS = {"article", "body", "div", "html", "main", "section", "td"}
 #: Elements whose text is never shown as part of a page's prose.
 SILENT = {"button", "head", "iframe", "noscript", "object", "option", "script", "select", "style", "svg", "template",
           "textarea", "title"}
-#: Elements that never hold an article's text.
+#: Elements that are furniture unless they hold the content.
 ASIDE = {"aside", "dialog", "footer", "form", "nav"}
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer"
     r"|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|outbrain|pagination|popup|promo\w*|related|replies"
-    r"|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|taboola|toolbar)(?:$|[\s_-])", re.I)
+#: Names that tell what stands beside an element, or what it lacks.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|hide|no|show|with|without)[_-][\w-]+", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 
 
@@ -81,7 +90,7 @@ class _Page(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.marked.append(
             tag in ASIDE or tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
-            or tag not in ("html", "body", "article", "main") and bool(named) and bool(FURNITURE.search(named)))
+            or tag not in ("html", "body", "article", "main") and bool(named) and bool(FURNITURE.search(LAYOUT.sub("", named))))
         self.tags.append(tag)
         self.parents.append(around)
         self.open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", len(self.tags) - 1, silent or tag in SILENT))
@@ -155,19 +164,25 @@ def extract(html: str) -> str:
     if not page.blocks:
         return ""
     size = len(page.tags)
-    scores, chars, linked = [0.0] * size, [0] * size, [0] * size
-    furniture, links = page.inherited(page.marked), page.inherited([x == "a" for x in page.tags])
+    scores, blocks, chars, linked = [0.0] * size, [0] * size, [0] * size, [0] * size
+    marks, links = page.inherited(page.marked), page.inherited([x == "a" for x in page.tags])
     for (_, holder, parts), score in zip(page.blocks, _scores(page)):
-        scores[holder] += 0 if furniture[holder] else score
+        scores[holder] += score * EVIDENCE ** marks[holder]
+        blocks[holder] += 1
         for element, text in parts:
             n = len(text.strip())
             chars[element] += n
             linked[element] += n if links[element] else 0
-    total, chars, linked = map(page.sums, (scores, chars, linked))
+    total, blocks, chars, linked = map(page.sums, (scores, blocks, chars, linked))
 
     articles = page.inherited([x in ("article", "main") for x in page.tags])
     lead = max((i for i in range(size) if page.tags[i] in ("article", "main") and articles[i] == 1 and chars[i]),
                key=total.__getitem__, default=0)
+    core = _smallest(page, chars)
+    holders = page.around(lead) | (page.around(core) if blocks[core] >= PROSE_BLOCKS else set())
+    furniture = page.inherited([x and i not in holders for i, x in enumerate(page.marked)])
+
+    total = page.sums([0 if furniture[i] else x for i, x in enumerate(scores)])
     if lead and 2 * total[lead] >= total[0]:
         inside = page.inherited([i == lead for i in range(size)])
     else:  # all of the page but lists of links beside the content

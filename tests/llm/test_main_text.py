@@ -20,6 +20,21 @@ def test_all_parts_of_an_article_stay(page):
     assert extract(html).split("\n") == ["Title", *LINES, "End."]
 
 
+@pytest.mark.parametrize("name", ["site no-sidebar", "content with-sidebar", "elementor-widget-container", "sidebar", "page social"])
+@pytest.mark.parametrize("tag", ["article", "div", "main"])
+def test_names_of_wrappers_do_not_discard_the_article(name, tag):
+    html = f"<body>{MENU}<div class='{name}'><{tag}>{LONG}</{tag}><div class='sidebar'><p>Other news.</p></div></div></body>"
+    assert extract(html).split("\n") == LINES
+
+
+def test_short_article_in_a_named_wrapper_beside_comments():
+    comments = f"<div class='comments'>{LONG}</div>"
+    html = f"<body><div class='row sidebar'><article><p>One short text.</p></article></div>{comments}</body>"
+    assert extract(html).startswith("One short text.")
+    parts = "".join(f"<div class='elementor-widget'><p>{x}</p></div>" for x in LINES)
+    assert extract(f"<body>{parts}</body>").split("\n") == LINES
+
+
 def test_furniture_and_empty_pages():
     assert extract("") == extract("<body><nav>Home</nav></body>") == ""
     html = f"<article>{LONG}<div class='comments'><article><p>Nice.</p></article></div><p>A <span class='share'>Share</span>b</p></article>"
