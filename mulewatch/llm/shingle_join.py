@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from mulewatch.llm.arrow import slices
 from mulewatch.llm.hashing import LOWER, gram_codes, mix, split_words, text_bytes
@@ -78,7 +78,8 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         sent: set[int] = set()
         for batch in slices(batches, "text", SLICE_BYTES):
             rows = []
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), size)):
+            for doc_id, row, found in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(),
+                                          shingle_sets(batch.column("text"), size)):
                 n, key = len(found), _set_key(found)
                 own, other = n.bit_length(), (100 * n // percent).bit_length()
                 for kind in range(own, other + 1):
@@ -90,13 +91,13 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         sent.add(slot)
                         most = n if kind <= WHOLE else _missing(n, percent) + int(SPARE * (1 << (kind - 1)))
                         first = mix(found[:most] + np.uint64(kind)).view(np.int64)
-                    rows.append((doc_id, n, key, slot, kind == own, first))
+                    rows.append((doc_id, row, n, key, slot, kind == own, first))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(),
-                                                             pa.list_(pa.int64())))],
-                names=["doc_id", "n_shingles", "set_key", "slot", "own", "first"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 5, pa.bool_(), pa.list_(pa.int64())))],
+                names=["doc_id", "row", "n_shingles", "set_key", "slot", "own", "first"])
 
-    return docs.mapInArrow(read, "doc_id long, n_shingles long, set_key long, slot long, own boolean, first array<long>")
+    return docs.mapInArrow(
+        read, "doc_id long, row long, n_shingles long, set_key long, slot long, own boolean, first array<long>")
 
 
 def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
 def _sets(docs: DataFrame, prefixes: DataFrame, lists: DataFrame, size: int) -> DataFrame:
     """set_key and packed shingles of every set in ``lists``, from one document each."""
     chosen = (prefixes.where("own").join(lists.select("set_key").distinct(), "set_key", "left_semi")
-              .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
+              .groupBy("set_key").agg(F.min("row").alias("row")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
@@ -133,7 +134,7 @@ def _sets(docs: DataFrame, prefixes: DataFrame, lists: DataFrame, size: int) ->
                                               pa.array([x.tobytes() for x in found], pa.binary())],
                                              names=["set_key", "shingles"])
 
-    return (docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    return (docs.join(chosen.select("row").distinct(), "row", "left_semi").select("text")
             .mapInArrow(read, "set_key long, shingles binary").dropDuplicates(["set_key"]))
 
 
@@ -267,6 +268,11 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
 
 
+def _row_key(doc_id: str, text: str) -> Column:
+    """A number for rows equal in id and text, never null."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
+
+
 def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs``.
@@ -276,7 +282,8 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str =
     that a chain of links reaches. Texts without words (null ones too) are
     linked with nothing. Rows without an id get the group's smallest id.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                       _row_key(doc_id, text).alias("row"))
     prefixes = materialize(_prefixes(docs, size, percent), "shingle-prefixes")
     lists = materialize(_lists(prefixes, percent), "shingle-lists")
     rows = prefixes.where("own").select("doc_id", "n_shingles", F.col("set_key").alias("part"))

@@ -75,3 +75,14 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d")], "doc_id long, text string")
     assert {r.component_id for r in near_groups(docs).collect()} == {4}
     assert drop_near_copies(docs).count() == 3
+
+
+def test_near_copies_without_ids(spark):
+    words = [f"w{i}" for i in range(30)]
+    one, two = " ".join(words), " ".join([*words, "x"])
+    for ids, group in (((None, 7), 7), ((7, None), 7), ((None, None), None)):
+        docs = spark.createDataFrame(list(zip(ids, (one, two))), "doc_id long, text string")
+        assert [r.component_id for r in near_groups(docs).collect()] == [group, group]
+    chain = [(None if k else 7, " ".join([*words, *"xyzuv"[:2 * k]])) for k in range(3)]  # the last two have no id
+    docs = spark.createDataFrame(chain, "doc_id long, text string")
+    assert [r.component_id for r in near_groups(docs).collect()] == [7, 7, 7]
