@@ -282,24 +282,33 @@ def near_groups(docs: DataFrame, size: int = 3, percent: int = 90, doc_id: str =
     that a chain of links reaches. Texts without words (null ones too) are
     linked with nothing. Rows without an id get the group's smallest id.
     """
+    return _grouped_rows(docs, size, percent, doc_id, text).drop("row")
+
+
+def _grouped_rows(docs: DataFrame, size: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """``near_groups`` with each row's key as ``row``."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        _row_key(doc_id, text).alias("row"))
     prefixes = materialize(_prefixes(docs, size, percent), "shingle-prefixes")
     lists = materialize(_lists(prefixes, percent), "shingle-lists")
-    rows = prefixes.where("own").select("doc_id", "n_shingles", F.col("set_key").alias("part"))
+    rows = prefixes.where("own").select("doc_id", "row", "n_shingles", F.col("set_key").alias("part"))
     if not lists.isEmpty():
         groups = _groups(lists, materialize(_sets(docs, prefixes, lists, size), "shingle-sets"), percent)
         rows = (rows.join(groups.withColumnRenamed("node", "part"), "part", "left")
-                .select("doc_id", "n_shingles", F.coalesce("component_id", "part").alias("part")))
+                .select("doc_id", "row", "n_shingles", F.coalesce("component_id", "part").alias("part")))
     least = rows.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(least, "part", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+            .select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """``docs`` with the row of the smallest id of each group, all columns kept; rows without an id stay."""
-    gone = (near_groups(docs, size, percent, doc_id, text).where("component_id < doc_id")
-            .select(F.col("doc_id").alias("__gone")).distinct())
-    return docs.join(gone, F.col(doc_id) == F.col("__gone"), "left_anti")
+    """``docs`` with the rows of the smallest id of each group, all columns kept; rows without an id stay.
+
+    Rows that share an id are judged by their own texts.
+    """
+    gone = (_grouped_rows(docs, size, percent, doc_id, text).where("component_id < doc_id")
+            .select(F.col("doc_id").alias("__gone"), F.col("row").alias("__row")).distinct())
+    same = (F.col(doc_id).cast("long") == F.col("__gone")) & (_row_key(doc_id, text) == F.col("__row"))
+    return docs.join(gone, same, "left_anti")

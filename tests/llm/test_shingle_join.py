@@ -86,3 +86,10 @@ def test_near_copies_without_ids(spark):
     chain = [(None if k else 7, " ".join([*words, *"xyzuv"[:2 * k]])) for k in range(3)]  # the last two have no id
     docs = spark.createDataFrame(chain, "doc_id long, text string")
     assert [r.component_id for r in near_groups(docs).collect()] == [7, 7, 7]
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "x"])), (2, "a text of its own"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in drop_near_copies(docs).collect()} == {rows[0], *rows[2:]}
