@@ -8,7 +8,6 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from mulewatch.plans import checks, geo, labels, salary, static, temporal, windo
 from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
 from mulewatch.session import ensure_utc, materialize, scratch_path, shared_dir
-from mulewatch.sources.compact import file_state
 from mulewatch.sources.tables import TABLES, Tables, table_path
 from mulewatch.sources.transactions import enrich_transactions as _enrich
 from mulewatch.sources.transactions import parse_transactions as _parse
@@ -676,41 +674,33 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cv_inputs(spark: SparkSession, data_dir: str):
+    """Written rows to train and score on, and the names of their features."""
     from mulewatch.plans import model
     t = _tables(spark, data_dir)
-    matrix = _feature_matrix(spark, data_dir)
-    folds = labels.stratified_folds(t.train_labels)
-    weights = labels.label_weights(t.train_labels, t.prior_scores)
-    return model.model_inputs(matrix, folds, weights)
+    rows, names = model.model_inputs(_feature_matrix(spark, data_dir), labels.stratified_folds(t.train_labels),
+                                     labels.label_weights(t.train_labels, t.prior_scores))
+    return materialize(rows, "model-inputs"), names
 
 
-def _trained(spark: SparkSession, data_dir: str, params):
-    """Scores, fold models and feature names for the given settings.
-
-    They are kept in the shared folder under the settings and the state of the
-    input files, so jobs on the same tables train once.
-    """
+def _log_aucs(scores: DataFrame, train_labels: DataFrame) -> None:
     from mulewatch.plans import model
-    t = _tables(spark, data_dir)
-    files = [f for name in TABLES for f in sorted(getattr(t, name).inputFiles())]
-    state = "\n".join([repr(params), *(file_state(spark, f) for f in files)])
-    folder = f"{shared_dir(spark)}/cv-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
-    found = model.stored_cv(spark, folder, lambda: _cv_inputs(spark, data_dir), params)
-    for row in model.fold_aucs(found[0], t.train_labels).collect():
+    for row in model.fold_aucs(scores, train_labels).orderBy("fold").collect():
         LOG.warning("fold %s: AUC %s", row.fold, row.auc)
-    return found
 
 
 def train_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores for labelled accounts and fold-averaged scores for test accounts."""
     from mulewatch.plans import model
-    return _trained(spark, data_dir, model.TreeParams())[0]
+    scores, _ = model.train_cv(_cv_inputs(spark, data_dir)[0])
+    _log_aucs(scores, _tables(spark, data_dir).train_labels)
+    return scores.select("account_id", "score", "fold")
 
 
 def blend_two_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend of two tree learners with the weight that maximises out-of-fold AUC."""
     from mulewatch.plans import model
-    first, second = (_trained(spark, data_dir, p)[0] for p in (model.TreeParams(), model.SECOND_LEARNER))
+    inputs, _ = _cv_inputs(spark, data_dir)
+    first, second = (model.train_cv(inputs, p)[0] for p in (model.TreeParams(), model.SECOND_LEARNER))
     blended, aucs = model.blend(first, second, _tables(spark, data_dir).train_labels)
     for row in aucs.orderBy("w").collect():
         LOG.warning("weight %s: AUC %s", row.w, row.auc)
@@ -720,15 +710,28 @@ def blend_two_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the fold models' averaged, normalised gain importance."""
     from mulewatch.plans import model
-    _, models, features = _trained(spark, data_dir, model.TreeParams())
-    return spark.createDataFrame(model.feature_importance(models, features), "feature string, importance double, rank int")
+    inputs, names = _cv_inputs(spark, data_dir)
+    return model.feature_importance(model.train_cv(inputs)[1], names)
+
+
+def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New models, each stopped at its best AUC on a held-out fold of the earlier run, against that run's scores."""
+    from mulewatch.plans import model
+    t = _tables(spark, data_dir)
+    weights = labels.label_weights(t.train_labels, t.prior_scores).select(
+        "account_id", F.col("class_weight").alias("row_weight"))
+    folds = t.prior_scores.where("score is not null")
+    rows, _ = model.model_inputs(_feature_matrix(spark, data_dir), folds, weights)
+    scores, models = model.train_cv(materialize(rows, "model-inputs"), model.RETRAINING)
+    return model.compare_runs(scores, models, folds, t.train_labels)
 
 
 def final_scoring_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated cross-validated scores and suspicious windows per test account, also written as CSV."""
     from mulewatch.plans import model
     t = _tables(spark, data_dir)
-    scores = _trained(spark, data_dir, model.TreeParams())[0]
+    scores, _ = model.train_cv(_cv_inputs(spark, data_dir)[0])
+    _log_aucs(scores, t.train_labels)
     calibrated = model.calibrate(scores, t.train_labels).select(
         "account_id", F.col("calibrated").alias("score"))
     inputs = windows.window_inputs(t.test_accounts, calibrated, *_window_parts(spark, data_dir))

@@ -38,13 +38,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def file_state(spark: SparkSession, path: str) -> str:
-    """Path, length and time of a file: changes whenever the file does."""
-    fs, p = _fs(spark, path)
-    status = fs.getFileStatus(p)
-    return f"{path} {status.getLen()} {status.getModificationTime()}"
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (fails if it exists, so markers are written once)."""
     fs, p = _fs(spark, path)
