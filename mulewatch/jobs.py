@@ -8,6 +8,7 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from mulewatch.plans import checks, geo, labels, salary, static, temporal, windo
 from mulewatch.plans import graph_features as gf
 from mulewatch.plans import txn_features as txf
 from mulewatch.session import ensure_utc, materialize, scratch_path, shared_dir
+from mulewatch.sources.compact import file_state
 from mulewatch.sources.tables import TABLES, Tables, table_path
 from mulewatch.sources.transactions import enrich_transactions as _enrich
 from mulewatch.sources.transactions import parse_transactions as _parse
@@ -32,6 +34,12 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _kept_folder(spark: SparkSession, data_dir: str, job: str, table: str = "transactions") -> str:
+    """The shared folder in which a job keeps its state between runs over the same table."""
+    state = file_state(spark, table_path(data_dir, table))
+    return f"{shared_dir(spark)}/{job}-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+
+
 def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse(_tables(spark, data_dir).transactions)
 
@@ -766,6 +774,21 @@ def compact_transactions_additional(spark: SparkSession, data_dir: str) -> DataF
                    scratch_path(spark, "transactions_additional_full"))
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose history the landed files changed, with refreshed features.
+
+    The first files make up the state that the landed ones then change; runs
+    over the same files find both done.
+    """
+    from mulewatch.plans import nightly
+    ensure_utc(spark)
+    folder = _kept_folder(spark, data_dir, "nightly")
+    files = [[table_path(data_dir, f"{name}{landing}") for landing in ("", "_landing_2", "_landing_3")]
+             for name in ("transactions", "transactions_additional")]
+    nightly.take_in(spark, folder, *(f[:1] for f in files))
+    return nightly.take_in(spark, folder, *files).select("account_id", "change", *nightly.FEATURES)
+
+
 def transaction_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving transaction files so each id appears once, the last arrival winning."""
     from mulewatch.sources.merge import merge_transactions
