@@ -589,6 +589,18 @@ def missed_positive_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("debit_count").alias("mean_debit_count"))
 
 
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly account snapshots from what was known by then, with the later flag as target."""
+    from mulewatch.plans import panel
+    return panel.point_in_time_panel(parsed_rows(spark, data_dir), _tables(spark, data_dir).train_labels)
+
+
+def mule_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers of mule money that was passed on within 24 hours, by number of transfers."""
+    from mulewatch.plans import money_trail
+    return money_trail.mule_money_trail(parsed_rows(spark, data_dir), _tables(spark, data_dir).train_labels)
+
+
 # --- suspicious windows -----------------------------------------------------
 
 def _window_inputs(spark: SparkSession, data_dir: str, spine: DataFrame) -> DataFrame:
