@@ -69,6 +69,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: Lets Spark delete the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write and read back; what was shuffled on the way is freed, since nothing reads it again."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -76,6 +92,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     the optimizer's size estimate to the real file size, which keeps
     iterative jobs from compounding join estimates round after round.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _write(df, scratch_path(df.sparkSession, name))
+
+
+class Workspace:
+    """Tables that a job writes on its way and removes once no later step reads them."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``materialize`` that remembers the table."""
+        path = scratch_path(df.sparkSession, name)
+        self._tables.append((_write(df, path), path))
+        return self._tables[-1][0]
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete tables that this workspace wrote."""
+        for table, path in [t for t in self._tables if any(t[0] is x for x in tables)]:
+            sc = table.sparkSession.sparkContext
+            where = sc._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(sc._jsc.hadoopConfiguration()).delete(where, True)
+        self._tables = [t for t in self._tables if not any(t[0] is x for x in tables)]
