@@ -8,7 +8,8 @@ global order. Three orders filter the pairs before any two sets are compared:
 2. rare first, among those: that many of the most frequent can be left out,
    which is where passages that many documents quote end up, and a set with
    too many shingles of its own drops out;
-3. by hash, descending: checked on the candidates' own sets.
+3. by hash, descending: of the last shingles of a set, a partner lacks only a
+   few, so short lists of them tell most candidates apart.
 
 Equal sets are folded first. A list of documents with a common rare shingle
 doesn't emit all its pairs: a few pivots are compared with the others, and
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from mulewatch.llm.arrow import slices
 from mulewatch.llm.hashing import LOWER, gram_codes, mix, split_words, text_bytes
 from mulewatch.operators.graph import connected_components
-from mulewatch.session import materialize
+from mulewatch.session import Workspace
 
 SLICE_BYTES = 1 << 19
 #: Shingles sent beyond the fewest possible, as a share of a set's size class.
@@ -38,8 +39,12 @@ WHOLE = 8
 REMEMBERED = 1_000_000
 #: Pivots that each list's members are compared with.
 PIVOTS = 4
+#: Lists of at most this many sets are compared pair by pair, and a pair once however many lists it is in.
+SHORT = 256
 #: Sets on either side of a block of pairs that are compared together.
 BLOCK = 64
+#: Last shingles by which long lists are filtered, as a multiple of how many a partner can lack.
+LAST = 2.5
 #: Sets in a run of a long list, fewer where sets are large.
 RUN = 1024
 #: Shingles that a task compares a run by at a time.
@@ -62,6 +67,20 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield gram_codes(words.codes[a:b], b - a) if b > a else grams[:0]
 
 
+def pack(found: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted hashes in little room: their steps, byte by byte."""
+    steps = np.diff(found >> np.uint64(16), prepend=np.uint64(0))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    """What ``pack`` was given, cut to 48 bits."""
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(6, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :6] = planes.T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _set_key(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0])
 
@@ -122,58 +141,83 @@ def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
             .withColumn("members", F.count("*").over(of_token)).where("members > 1"))
 
 
-def _sets(docs: DataFrame, prefixes: DataFrame, lists: DataFrame, size: int) -> DataFrame:
-    """set_key and packed shingles of every set in ``lists``, from one document each."""
-    chosen = (prefixes.where("own").join(lists.select("set_key").distinct(), "set_key", "left_semi")
+def _last(found: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles in the last part of all hashes, the same part for every set."""
+    share = min(1.0, LAST * (100 - percent) / (100 + percent))
+    return found[np.searchsorted(found, np.uint64((1 << 64) - 1 - int(share * ((1 << 64) - 1)))):]
+
+
+def _sets(docs: DataFrame, rows: DataFrame, lists: DataFrame, size: int, percent: int) -> DataFrame:
+    """set_key, size, packed shingles and the last of them for every set in ``lists``, from one document each."""
+    chosen = (rows.join(lists.select("set_key").distinct(), "set_key", "left_semi")
               .groupBy("set_key").agg(F.min("row").alias("row")))
 
+    def last(found: np.ndarray) -> np.ndarray:
+        return _last(found, percent)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # repeated rows leave a task once
         for batch in slices(batches, "text", SLICE_BYTES):
-            found = list(shingle_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_key, found), pa.int64()),
-                                              pa.array([x.tobytes() for x in found], pa.binary())],
-                                             names=["set_key", "shingles"])
+            found = {_set_key(x): x for x in shingle_sets(batch.column("text"), size)}
+            new = [k for k in found if k not in sent]
+            if len(sent) >= REMEMBERED:
+                sent.clear()
+            sent.update(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new, pa.int64()), pa.array([len(found[k]) for k in new], pa.int64()),
+                 *(pa.array([pack(part(found[k])) for k in new], pa.binary()) for part in (lambda x: x, last))],
+                names=["set_key", "size", "shingles", "last"])
 
     return (docs.join(chosen.select("row").distinct(), "row", "left_semi").select("text")
-            .mapInArrow(read, "set_key long, shingles binary").dropDuplicates(["set_key"]))
+            .mapInArrow(read, "set_key long, size long, shingles binary, last binary"))
 
 
-def _packed(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _packed(members: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """A row per block with all its sets."""
-    return (members.join(sets, "set_key").groupBy("block")
-            .agg(F.collect_list(F.struct("set_key", "shingles")).alias("members")))
+    return members.join(sets, "set_key").groupBy("block").agg(F.collect_list(F.struct("set_key", *columns)).alias("members"))
+
 
+def _least_shared(a, b, percent: int):
+    """How many shingles linked sets of sizes ``a`` and ``b`` have in common at least."""
+    return -(-percent * (a + b) // (100 + percent))
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of set keys (src, dst) whose sets overlap enough.
 
-    A block's sets travel once, however many of its pairs they are in.
+def _agreeing(pairs: DataFrame, sets: DataFrame, column: str, percent: int) -> DataFrame:
+    """The pairs of set keys (src, dst, block) that can be linked, judged by a column of their sets.
+
+    Linked sets share a least number of shingles, so each lacks at most the
+    rest of the other's, and no more than that of the last ones. A block's
+    sets travel once, however many of its pairs they are in.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for pairs_, members in zip(batch.column("pairs"), batch.column("members")):
-                keys, found = members.values.flatten()
-                of_key = {k: np.frombuffer(x.as_buffer(), np.uint64) for k, x in zip(keys.to_pylist(), found)}
-                last = {k: x[-_missing(len(x), percent) - 1:] for k, x in of_key.items()}
+            for block, pairs_, members in zip(*(batch.column(c) for c in ("block", "pairs", "members"))):
+                keys, sizes, found = members.values.flatten()
+                of_key = {k: (n, unpack(x)) for k, n, x in zip(keys.to_pylist(), sizes.to_pylist(), found)}
+                good = []
                 for src, dst in zip(*(x.to_pylist() for x in pairs_.values.flatten())):
-                    if not len(np.intersect1d(last[src], last[dst], assume_unique=True)):
-                        continue
-                    a, b = of_key[src], of_key[dst]
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    if 100 * both >= percent * (len(a) + len(b) - both):
-                        good.append((src, dst))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in good], pa.int64()) for i in (0, 1)],
-                                             names=["src", "dst"])
+                    (m, a), (n, b) = of_key[src], of_key[dst]
+                    least = _least_shared(m, n, percent) + max(len(a) - m, len(b) - n)
+                    if least <= 0 or len(np.intersect1d(a, b, assume_unique=True)) >= least:
+                        good.append((src, dst, block.as_py()))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in good], pa.int64()) for i in range(3)],
+                                                 names=["src", "dst", "block"])
 
     members = pairs.select("block", F.explode(F.array("src", "dst")).alias("set_key")).distinct()
     return (pairs.groupBy("block").agg(F.collect_list(F.struct("src", "dst")).alias("pairs"))
-            .join(_packed(members, sets), "block").select("pairs", "members").mapInArrow(check, "src long, dst long"))
+            .join(_packed(members, sets, "size", column), "block").select("block", "pairs", "members")
+            .mapInArrow(check, "src long, dst long, block long"))
 
 
-def first_reached(found: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of shingles the place of the first set that a chain of links reaches."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The pairs (src, dst) whose sets overlap enough: whole sets travel only where their last shingles agree."""
+    possible = work.write(_agreeing(pairs, sets, "last", percent), "shingle-possible")
+    return work.write(_agreeing(possible, sets, "shingles", percent).select("src", "dst"), "shingle-links")
+
+
+def _overlaps(found: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
     size = np.array([len(x) for x in found])
     _, column, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     owner, shared = np.repeat(np.arange(len(found)), size), seen[column] > 1
@@ -186,6 +230,12 @@ def first_reached(found: list[np.ndarray], percent: int) -> np.ndarray:
         has = np.zeros((len(found), COLUMNS), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         both += (has @ has.T).astype(np.int64)
+    return both
+
+
+def first_reached(found: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of shingles the place of the first set that a chain of links reaches."""
+    size, both = np.array([len(x) for x in found]), _overlaps(found)
     linked = 100 * both >= percent * (size[:, None] + size - both)
     reached, before = np.arange(len(found)), None
     while before is None or (reached != before).any():
@@ -195,24 +245,51 @@ def first_reached(found: list[np.ndarray], percent: int) -> np.ndarray:
     return reached
 
 
+def may_link(last: list[np.ndarray], size: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set can be linked to one of another part, judged by the last shingles of both.
+
+    The rule is that of ``_agreeing``.
+    """
+    both, own = _overlaps(last), np.array([len(x) for x in last])
+    shared = _least_shared(size[:, None], size, percent)
+    fits = (both >= shared + (own - size)[:, None]) & (both >= shared + (own - size)) & (part[:, None] != part)
+    return fits.any(axis=1)
+
+
 def _linked_runs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) from each set to the first of its group, every two sets of each list compared."""
+    """Links (src, dst) from each set to the first of its group, every two sets of each list compared.
+
+    The last shingles travel first; whole sets follow only where those leave a link possible.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, members in zip(batch.column("block"), batch.column("members")):
+                keys, last, size, part = members.values.flatten()
+                fits = may_link([unpack(x) for x in last], size.to_numpy(), part.to_numpy(), percent)
+                keys = keys.to_numpy()[fits]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), block.as_py()))],
+                                                 names=["set_key", "block"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column("members"):
                 keys, found = members.values.flatten()
                 keys = keys.to_numpy()
-                first = keys[first_reached([np.frombuffer(x.as_buffer(), np.uint64) for x in found], percent)]
+                first = keys[first_reached([unpack(x) for x in found], percent)]
                 yield pa.RecordBatch.from_arrays([pa.array(x[keys != first]) for x in (first, keys)], names=["src", "dst"])
 
     largest = F.max("n_shingles").over(Window.partitionBy("token"))
     width = F.when(largest < 1 << 11, RUN).when(largest < 1 << 15, RUN // 16).otherwise(RUN // 128)
     run, last = F.floor((F.col("turn") - 1) / F.col("width")), F.floor((F.col("members") - 1) / F.col("width"))
     others = F.when(last == 0, F.array(last)).otherwise(F.array_except(F.sequence(F.lit(0).cast("long"), last), F.array(run)))
-    members = (lists.withColumn("width", width).select("token", "set_key", run.alias("run"), F.explode(others).alias("other"))
-               .select("set_key", F.xxhash64("token", F.least("run", "other"), F.greatest("run", "other")).alias("block")))
-    return _packed(members, sets).select("members").mapInArrow(check, "src long, dst long").distinct()
+    members = (lists.withColumn("width", width)
+               .select("token", "set_key", "part", run.alias("run"), F.explode(others).alias("other"))
+               .select("set_key", "part",
+                       F.xxhash64("token", F.least("run", "other"), F.greatest("run", "other")).alias("block")))
+    possible = (_packed(members, sets, "last", "size", "part").select("block", "members")
+                .mapInArrow(choose, "set_key long, block long"))
+    return _packed(possible, sets, "shingles").select("members").mapInArrow(check, "src long, dst long").distinct()
 
 
 def _pairs(pivots: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
@@ -238,24 +315,27 @@ def _apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return lists.join(apart.select("token"), "token", "left_semi")
 
 
-def _groups(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _groups(lists: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """node (set key) and component_id of all linked sets.
 
     At first each set is only compared with one pivot of all its lists, which
-    joins most of a large group, then with a few pivots of each list. Lists
-    with more sets that are still apart are compared as a whole.
+    joins most of a large group, then with a few pivots of each list. What is
+    still apart after that is compared in full: short lists pair by pair, long
+    ones run by run.
     """
     lists = lists.withColumn("part", F.col("set_key"))
     pairs = _pairs(lists.where("turn = 1"), lists, percent)
     nearest = F.min_by(F.struct("pivot", "block", "members"), F.struct(F.xxhash64("pivot"), "pivot"))
-    tried = materialize(_once(pairs.groupBy("set_key").agg(nearest.alias("nearest")).select("set_key", "nearest.*")), "shingle-pairs")
-    links = materialize(_linked(tried, sets, percent), "shingle-links")
-    lists = materialize(_apart(lists, _components(links)), "shingle-open-lists")
+    tried = work.write(_once(pairs.groupBy("set_key").agg(nearest.alias("nearest")).select("set_key", "nearest.*")), "shingle-pairs")
+    links = _linked(tried, sets, percent, work)
 
-    pairs = _once(_pairs(lists.where(F.col("turn") <= PIVOTS), lists, percent)).join(tried, ["src", "dst"], "left_anti")
-    links = links.unionByName(materialize(_linked(materialize(pairs, "shingle-pairs"), sets, percent), "shingle-links"))
-    lists = _apart(lists.where(F.col("members") > PIVOTS + 1), _components(links))
-    return _components(links.unionByName(materialize(_linked_runs(lists, sets, percent), "shingle-links")))
+    for least, most in ((1, PIVOTS), (PIVOTS + 1, SHORT)):
+        lists = work.write(_apart(lists.where(F.col("members") > least), _components(links, work)), "shingle-open-lists")
+        pivots = lists.where(F.col("turn").between(least, most) & ((F.col("members") <= SHORT) | (F.col("turn") <= PIVOTS)))
+        pairs = work.write(_once(_pairs(pivots, lists, percent)).join(tried, ["src", "dst"], "left_anti"), "shingle-pairs")
+        links, tried = links.unionByName(_linked(pairs, sets, percent, work)), tried.unionByName(pairs)
+    lists = _apart(lists.where(F.col("members") > SHORT), _components(links, work))
+    return _components(links.unionByName(work.write(_linked_runs(lists, sets, percent), "shingle-links")), work)
 
 
 def _once(pairs: DataFrame) -> DataFrame:
@@ -264,8 +344,8 @@ def _once(pairs: DataFrame) -> DataFrame:
             .agg(F.max_by("block", F.struct("members", "block")).alias("block")))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).select("node", "component_id"), "shingle-groups")
+def _components(links: DataFrame, work: Workspace) -> DataFrame:
+    return work.write(connected_components(links).select("node", "component_id"), "shingle-groups")
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -289,13 +369,19 @@ def _grouped_rows(docs: DataFrame, size: int, percent: int, doc_id: str, text: s
     """``near_groups`` with each row's key as ``row``."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        _row_key(doc_id, text).alias("row"))
-    prefixes = materialize(_prefixes(docs, size, percent), "shingle-prefixes")
-    lists = materialize(_lists(prefixes, percent), "shingle-lists")
-    rows = prefixes.where("own").select("doc_id", "row", "n_shingles", F.col("set_key").alias("part"))
+    work = Workspace()
+    prefixes = work.write(_prefixes(docs, size, percent), "shingle-prefixes")
+    rows = work.write(prefixes.where("own").select("doc_id", "row", "n_shingles", "set_key"), "shingle-rows")
+    lists = work.write(_lists(prefixes, percent), "shingle-lists")
+    work.remove(prefixes)
+    found = rows.withColumnRenamed("set_key", "part")
     if not lists.isEmpty():
-        groups = _groups(lists, materialize(_sets(docs, prefixes, lists, size), "shingle-sets"), percent)
-        rows = (rows.join(groups.withColumnRenamed("node", "part"), "part", "left")
-                .select("doc_id", "row", "n_shingles", F.coalesce("component_id", "part").alias("part")))
+        sets = work.write(_sets(docs, rows, lists, size, percent), "shingle-sets")
+        groups = _groups(lists, sets, percent, work)
+        work.remove(sets)
+        found = (found.join(groups.withColumnRenamed("node", "part"), "part", "left")
+                 .select("doc_id", "row", "n_shingles", F.coalesce("component_id", "part").alias("part")))
+    rows = found
     least = rows.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(least, "part", "left")
             .select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mulewatch.llm import shingle_join
@@ -93,3 +94,26 @@ def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words, "x"])), (2, "a text of its own"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {tuple(r) for r in drop_near_copies(docs).collect()} == {rows[0], *rows[2:]}
+
+
+def test_packed_hashes_come_back():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 2, 5000):
+        found = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        packed = pa.scalar(shingle_join.pack(found), pa.binary())
+        assert (shingle_join.unpack(packed) == found >> np.uint64(16)).all()
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_last_shingles_rule_out_no_link(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for _ in range(12):
+        base = np.unique(rng.integers(0, 1 << 64, rng.integers(5, 400), np.uint64))
+        for lost in rng.uniform(0, 0.3, 5):
+            sets.append(np.unique(np.r_[base[rng.random(len(base)) > lost], rng.integers(0, 1 << 64, 3, np.uint64)]))
+    size = np.array([len(x) for x in sets])
+    fits = shingle_join.may_link([shingle_join._last(x, percent) for x in sets], size, np.arange(len(sets)), percent)
+    both = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    linked = (100 * both >= percent * (size[:, None] + size - both)) & ~np.eye(len(sets), dtype=bool)
+    assert linked.any() and not (linked.any(axis=1) & ~fits).any() and not fits.all()
