@@ -775,7 +775,7 @@ def compact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the transaction parts into one nullable-schema table (resumable)."""
     from mulewatch.sources.compact import compact
     ensure_utc(spark)
-    return compact(spark, table_path(data_dir, "transactions"), scratch_path(spark, "transactions_full"))
+    return compact(spark, table_path(data_dir, "transactions"), _kept_folder(spark, data_dir, "transactions-full"))
 
 
 def compact_transactions_additional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -783,7 +783,7 @@ def compact_transactions_additional(spark: SparkSession, data_dir: str) -> DataF
     from mulewatch.sources.compact import compact
     ensure_utc(spark)
     return compact(spark, table_path(data_dir, "transactions_additional"),
-                   scratch_path(spark, "transactions_additional_full"))
+                   _kept_folder(spark, data_dir, "side-full", "transactions_additional"))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -807,7 +807,7 @@ def transaction_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     files = sorted(t.transactions.inputFiles())
     batches = [(f, spark.read.schema(t.transactions.schema).parquet(f)) for f in files]
-    return merge_transactions(spark, scratch_path(spark, "transactions_merged"), batches)
+    return merge_transactions(spark, _kept_folder(spark, data_dir, "transactions-merged"), batches)
 
 
 def _stream_glob(data_dir: str) -> str:
@@ -819,7 +819,7 @@ def counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account counters kept by a file stream over the transactions, read after the last file."""
     from mulewatch.streaming import accounts
     ensure_utc(spark)
-    base = scratch_path(spark, "counters-stream")
+    base = _kept_folder(spark, data_dir, "counters-stream")
     q = accounts.counters_stream(spark, _stream_glob(data_dir), f"{base}/out", f"{base}/checkpoint")
     accounts.run_to_end(q)
     return accounts.read_current(spark, f"{base}/out").select(*accounts.COUNTER_COLUMNS)
@@ -829,13 +829,24 @@ def dormancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account last seen time and longest gap kept by a file stream, read after the last file."""
     from mulewatch.streaming import accounts
     ensure_utc(spark)
-    base = scratch_path(spark, "dormancy-stream")
+    base = _kept_folder(spark, data_dir, "dormancy-stream")
     q = accounts.dormancy_stream(spark, _stream_glob(data_dir), f"{base}/out", f"{base}/history",
                                  f"{base}/checkpoint")
     accounts.run_to_end(q)
     return accounts.read_current(spark, f"{base}/out").select("account_id", "last_seen_epoch", "max_gap_days")
 
 
+def reactivation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that woke up after more than 90 silent days, kept by a stream over all landed transaction files."""
+    from mulewatch.streaming import alerts
+    from mulewatch.streaming.accounts import run_to_end
+    ensure_utc(spark)
+    folder = _kept_folder(spark, data_dir, "reactivation-alerts")
+    source = table_path(data_dir, "transactions{,_landing_2,_landing_3}")
+    run_to_end(alerts.reactivation_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint"))
+    return alerts.current_alerts(spark, f"{folder}/state")
+
+
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modularity-based community of every graph node (final modularity is logged)."""
     parts, q = graph_ops.modularity_communities(gf.weighted(_edges(spark, data_dir)))

@@ -1,17 +1,13 @@
 """The nightly run: newly landed files with corrections go in, refreshed account features come out.
 
-State lives in a folder with one subfolder per run. A run writes only what
-changed: the rows that are new or corrected, the rows set aside, and fresh
-features of the accounts touched. The current state of a table is its first
-run's part with later parts laid over it by key, so a night costs a scan and
-little writing. A run counts once its manifest is there; one that was stopped
-is ignored, and its files are taken in by the next.
+A run writes only what changed: the rows that are new or corrected, the rows
+set aside, and fresh features of the accounts touched, so a night costs a scan
+and little writing. The files of a run that was stopped are taken in by the
+next.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,8 +17,9 @@ from pyspark.sql import functions as F
 from mulewatch.operators.ordered import max_consecutive_gap
 from mulewatch.operators.quality import split_quarantine
 from mulewatch.plans import txn_features as txf
-from mulewatch.sources.compact import file_state, list_dirs, path_exists, read_text, write_text
+from mulewatch.sources.compact import file_state
 from mulewatch.sources.merge import latest_per_key
+from mulewatch.sources.runs import Runs
 from mulewatch.sources.tables import SCHEMAS
 from mulewatch.sources.transactions import enrich_transactions, parse_transactions
 
@@ -33,34 +30,6 @@ FEATURES = ["txn_count", "total_credit_amt", "total_debit_amt", "n_unique_cp", "
             "dormancy_gap_days", "bal_max"]
 
 
-class Runs:
-    """The committed runs of a state folder, and the tables that they add up to."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.paths = [d for d in list_dirs(spark, folder) if path_exists(spark, f"{d}/_MANIFEST")]
-        self.files = {f for d in self.paths for f in json.loads(read_text(spark, f"{d}/_MANIFEST"))["files"]}
-
-    def part(self, table: str) -> DataFrame:
-        """What the last run wrote of a table."""
-        return self.spark.read.parquet(f"{self.paths[-1]}/{table}")
-
-    def current(self, table: str, key: str, *more: str) -> DataFrame | None:
-        """The last row of each key over all runs, and over the parts at ``more``, which are newer still."""
-        first, *later = [*(f"{d}/{table}" for d in self.paths), *more] or [None]
-        if first is None:
-            return None
-        rows = self.spark.read.parquet(first)
-        if not later:
-            return rows
-        newer = latest_per_key(reduce(DataFrame.unionByName, [
-            self.spark.read.parquet(path).withColumn("_run", F.lit(i)) for i, path in enumerate(later)]), key, ["_run"])
-        return rows.join(newer.select(key), on=key, how="left_anti").unionByName(newer)
-
-    def new_path(self) -> str:
-        return f"{self.folder}/run-{len(self.paths):05d}-{uuid.uuid4().hex[:8]}"
-
-
 def _landed(spark: SparkSession, files: Sequence[str], schema: str) -> DataFrame:
     """Rows of the files, which landed in this order, with their place."""
     parts = [spark.read.schema(schema).parquet(file).select(
@@ -116,7 +85,7 @@ def take_in(spark: SparkSession, folder: str, transaction_files: Sequence[str],
     runs = Runs(spark, folder)
     new = {kind: {file: file_state(spark, file) for file in files}
            for kind, files in (("transactions", transaction_files), ("side", side_files))}
-    new = {kind: {file: state for file, state in files.items() if state not in runs.files} for kind, files in new.items()}
+    new = {kind: {file: state for file, state in files.items() if state not in runs.inputs} for kind, files in new.items()}
     if runs.paths and not any(new.values()):
         return runs.part("features")
     path = runs.new_path()
@@ -143,7 +112,7 @@ def take_in(spark: SparkSession, folder: str, transaction_files: Sequence[str],
      .where(F.col("txn_count").isNotNull() | F.col("_known"))
      .select(KEY, change.alias("change"), F.coalesce("txn_count", F.lit(0)).alias("txn_count"), *FEATURES[1:])
      .write.parquet(f"{path}/features"))
-    write_text(spark, f"{path}/_MANIFEST", json.dumps({"files": [s for files in new.values() for s in files.values()]}))
+    runs.commit(path, [state for files in new.values() for state in files.values()])
     return spark.read.parquet(f"{path}/features")
 
 

@@ -13,22 +13,23 @@ PARSED_COLUMNS = ["transaction_id", "account_id", "ts", "ts_epoch", "mcc_code",
 SIDE_COLUMNS = ["balance_after_transaction", "transaction_sub_type", "latitude", "longitude"]
 
 
-def parse_transactions(raw: DataFrame) -> DataFrame:
+def parse_transactions(raw: DataFrame, *keep: str) -> DataFrame:
     """Typed transactions: rows whose time text is readable, every repeat kept.
 
     ``ts`` is the parsed UTC time, ``ts_epoch`` its whole seconds, ``amount``
     has NaN turned to null and ``abs_amt`` is its absolute value. Other columns
-    pass through unchanged (no case folding, no trimming).
+    pass through unchanged (no case folding, no trimming), further ones only
+    if named in ``keep``.
     """
     ts = parse_event_time("transaction_timestamp")
     amount = nan_to_null("amount")
     return (raw
             .select("transaction_id", "account_id", ts.alias("ts"), "mcc_code", "channel",
-                    amount.alias("amount"), "txn_type", "counterparty_id")
+                    amount.alias("amount"), "txn_type", "counterparty_id", *keep)
             .where(F.col("ts").isNotNull())
             .select("transaction_id", "account_id", "ts", epoch_seconds("ts").alias("ts_epoch"),
                     "mcc_code", "channel", "amount", F.abs("amount").alias("abs_amt"),
-                    "txn_type", "counterparty_id"))
+                    "txn_type", "counterparty_id", *keep))
 
 
 def unreadable_time_counts(raw: DataFrame) -> DataFrame:
