@@ -97,12 +97,19 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
     return QualityModel(plain.weights, bias, float(slope), float(offset))
 
 
+def constant_model(labels: np.ndarray) -> QualityModel:
+    """A model for labels that tell nothing apart: it scores every text by their share of 1, and 0.5 without any."""
+    share = min(max(float(labels.mean()), 1e-3), 1 - 1e-3) if len(labels) else 0.5
+    return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 1.0, math.log(share / (1 - share)))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id",
                 text: str = "text", rows: int = LABELLED_ROWS) -> QualityModel:
     """Fit on the labelled documents, or on about ``rows`` of them if there are more.
 
     ``labels`` has the id and a 0/1 label; null labels are left out, and of
-    repeated ids the smallest label counts. Both labels must occur.
+    repeated ids the smallest label counts. Where only one label occurs, or
+    none, every text gets the same score.
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("__id")).agg(F.min(label).cast("int").alias("__label")))
@@ -122,16 +129,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_
         read = sorted(zip(*(sum((b.column(i).to_pylist() for b in found), []) for i in range(3)))
                       if (found := list(batches)) else [])
         y = np.array([x[1] for x in read], int)
-        if len(set(y)) < 2:
-            raise ValueError("the labelled texts must hold both labels")
-        m = fit([np.frombuffer(x[2], np.int32) for x in read], y)
+        m = fit([np.frombuffer(x[2], np.int32) for x in read], y) if len(set(y)) == 2 else constant_model(y)
         yield pa.RecordBatch.from_pydict({"weights": [m.weights.tobytes()], "bias": [float(m.bias)],
                                           "slope": [m.slope], "shift": [m.offset]})
 
     model = (sample.mapInArrow(read, f"id {dict(docs.dtypes)[doc_id]}, label int, found binary").repartition(1)
              .mapInArrow(learn, "weights binary, bias double, slope double, shift double").first())
     if model is None:
-        raise ValueError("no labelled texts")
+        return constant_model(np.zeros(0))
     return QualityModel(np.frombuffer(model.weights, np.float32), model.bias, model.slope, model["shift"])
 
 
