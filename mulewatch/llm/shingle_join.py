@@ -125,14 +125,15 @@ def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
     ``common`` is how many of a set's shingles others can have at most, known
     where whole sets were sent.
     """
-    slots = prefixes.where("first is not null").dropDuplicates(["slot"])
-    shared = (slots.select("slot", F.explode("first").alias("token"))
-              .withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1"))
+    slots = prefixes.where("first is not null")
+    # A slot that several tasks sent is told apart where its shingles meet, so that whole prefixes never travel.
+    tokens = slots.select("slot", F.explode("first").alias("token")).repartition("token").dropDuplicates(["token", "slot"])
+    shared = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1")
     of_slot = Window.partitionBy("slot")
     rare = (shared.withColumn("place", F.row_number().over(of_slot.orderBy("sets", "token")))
             .withColumn("shared", F.count("*").over(of_slot)))
     missing = F.col("n_shingles") - F.ceil(F.lit(percent) * F.col("n_shingles") / 100)
-    sizes = slots.select("slot", "set_key", "n_shingles", F.size("first").alias("sent"))
+    sizes = slots.select("slot", "set_key", "n_shingles", F.size("first").alias("sent")).dropDuplicates(["slot"])
     chosen = (rare.join(sizes, "slot").where(F.col("place") <= missing + 1 - (F.col("sent") - F.col("shared")))
               .select("token", "set_key", "n_shingles",
                       F.when(F.col("sent") == F.col("n_shingles"), F.col("shared")).otherwise(F.col("n_shingles")).alias("common")))
