@@ -734,6 +734,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.feature_importance(model.train_cv(inputs)[1], names)
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every test account the model flags, how much each feature pushed its raw score up or down."""
+    from mulewatch.plans import model
+    inputs, names = _cv_inputs(spark, data_dir)
+    scores, models = model.train_cv(inputs)
+    explained = materialize(model.explain_flagged(inputs, names, scores, models, windows.THRESHOLD), "explanations")
+    for row in (explained.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean"))
+                .orderBy(F.desc("mean"), "feature").collect()):
+        LOG.warning("%s: mean absolute contribution %.6f", row.feature, row["mean"])
+    return explained
+
+
 def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """New models, each stopped at its best AUC on a held-out fold of the earlier run, against that run's scores."""
     from mulewatch.plans import model
@@ -854,6 +866,15 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts
 
 
+def louvain_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of the money-flow graph, joined level by level until modularity no longer rises."""
+    levels, qualities = graph_ops.community_levels(gf.weighted(_edges(spark, data_dir)))
+    sizes = dict(levels.groupBy("level").agg(F.countDistinct("community_id")).collect())
+    for level, q in enumerate(qualities, 1):
+        LOG.warning("level %d: modularity %.6f, %d communities", level, q, sizes.get(level, 0))
+    return levels
+
+
 def bridge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes whose neighbours fall into two or more modularity communities."""
     edges = _edges(spark, data_dir)

@@ -15,6 +15,7 @@ Vassilvitskii), so a hub never has to enumerate its own neighbour pairs.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -262,11 +263,22 @@ def local_moving_communities(edges: DataFrame, start: DataFrame | None = None, m
                        .select("node", "c", "k"), "communities")
     if two_m <= 0:
         return comm.select("node", F.col("c").alias("community")), 0.0
+    return _move_nodes(adj, comm, two_m, max_rounds, tol)
+
+
+def _move_nodes(adj: DataFrame, comm: DataFrame, two_m: float, max_rounds: int, tol: float
+                ) -> tuple[DataFrame, float]:
+    """The rounds of local moves, from the communities ``comm`` (``node, c, k``).
+
+    A node that stands for several has a row to itself in ``adj``, with the
+    weight inside it (both directions); it moves along with the node.
+    """
     m = two_m / 2.0
+    between = adj.where("node != nbr")
     q = _partition_quality(adj, comm, two_m)
     for round_no in range(max_rounds):
         tot = comm.groupBy("c").agg(F.sum("k").alias("tot"))
-        links = (adj.join(comm.select(F.col("node").alias("nbr"), F.col("c").alias("cn")), on="nbr")
+        links = (between.join(comm.select(F.col("node").alias("nbr"), F.col("c").alias("cn")), on="nbr")
                  .groupBy("node", "cn").agg(F.sum("w").alias("kin")))
         cur = comm.join(tot, on="c")
         own = (links.join(comm.select("node", "c"), on="node").where(F.col("cn") == F.col("c"))
@@ -325,3 +337,32 @@ def modularity_communities(edges: DataFrame, tol: float = 1e-6) -> tuple[DataFra
     if q_comp > q:
         found, q = local_moving_communities(edges, start=comps, tol=tol)
     return found.select("node", F.xxhash64("community").alias("community_id")), q
+
+
+def community_levels(edges: DataFrame, max_rounds: int = 1000, tol: float = 1e-6) -> tuple[DataFrame, list[float]]:
+    """Communities of communities: ``(node, level, community_id)`` rows and the modularity of each level.
+
+    Level 1 are the modularity communities. For each next level the communities
+    of the last one become the nodes of a smaller graph, whose edges carry the
+    weight between them, and move as a whole by the same rounds. The last level
+    is reached when no community gains by joining another. Every level holds all nodes.
+    """
+    found, q = modularity_communities(edges, tol)
+    levels, qualities = [materialize(found, "community-level")], [q]
+    adj = materialize(_adjacency(edges), "adjacency")
+    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
+    joined = levels[0].select("node", F.col("community_id").alias("c"))
+    while two_m > 0:
+        adj = materialize(adj.join(joined, on="node").join(joined.select(F.col("node").alias("nbr"), F.col("c").alias("cn")), on="nbr")
+                          .groupBy(F.col("c").alias("node"), F.col("cn").alias("nbr")).agg(F.sum("w").alias("w")), "adjacency")
+        alone = adj.groupBy("node").agg(F.sum("w").alias("k")).select("node", F.col("node").alias("c"), "k")
+        moved, q = _move_nodes(adj, materialize(alone, "communities"), two_m, max_rounds, tol)
+        if q <= qualities[-1] + tol / 2:  # any move gains more than tol
+            break
+        joined = moved.select("node", F.col("community").alias("c"))
+        levels.append(materialize(
+            levels[-1].join(joined.withColumnRenamed("node", "community_id"), on="community_id", how="left")
+            .select("node", F.coalesce("c", "community_id").alias("community_id")), "community-level"))
+        qualities.append(q)
+    every = [part.select("node", F.lit(i).alias("level"), "community_id") for i, part in enumerate(levels, 1)]
+    return reduce(DataFrame.unionByName, every), qualities

@@ -193,3 +193,53 @@ def test_round_limits_raise_instead_of_returning_unfinished_labels(spark):
         g.connected_components(chain, max_iter=1)
     with pytest.raises(RuntimeError, match="max_rounds"):
         g.local_moving_communities(chain, max_rounds=1)
+
+
+def _weights(rows):
+    """Undirected weights by pair, self loops left out, and weighted degrees."""
+    pairs, degree = {}, {}
+    for a, b, w in rows:
+        if a != b:
+            pairs[min(a, b), max(a, b)] = pairs.get((min(a, b), max(a, b)), 0) + w
+            degree[a], degree[b] = degree.get(a, 0) + w, degree.get(b, 0) + w
+    return pairs, degree
+
+
+def _quality(rows, part):
+    pairs, degree = _weights(rows)
+    whole, strength = sum(pairs.values()), {}
+    for node, k in degree.items():
+        strength[part[node]] = strength.get(part[node], 0) + k
+    return (sum(w for (a, b), w in pairs.items() if part[a] == part[b]) / whole
+            - sum((k / (2 * whole)) ** 2 for k in strength.values()))
+
+
+def test_levels_join_whole_communities_until_no_join_gains(spark):
+    # Eighteen rings of cliques: small ones gain by joining their neighbours at a later level.
+    rows = [(f"c{c}n{i}", f"c{c}n{j}", 1.0) for c in range(18) for i in range(3) for j in range(i)]
+    rows += [(f"c{c}n0", f"c{(c + 1) % 18}n1", 1.0) for c in range(18)]
+    rows += [("lone", "lone", 4.0), ("x", "y", 1.0)]
+    found, qualities = g.community_levels(spark.createDataFrame(rows, "src string, dst string, weight double"))
+    levels = {}
+    for r in found.collect():
+        levels.setdefault(r.level, {})[r.node] = r.community_id
+    assert sorted(levels) == list(range(1, len(qualities) + 1)) and len(levels) > 1
+    assert all(len(part) == 18 * 3 + 3 for part in levels.values())
+    exact = [_quality(rows, levels[n]) for n in sorted(levels)]
+    assert exact == pytest.approx(qualities) and exact == sorted(exact) and len(set(exact)) == len(exact)
+    for n in range(1, len(levels)):
+        held = {(levels[n][v], levels[n + 1][v]) for v in levels[n]}
+        assert len(held) == len({low for low, _ in held})
+        for low, high in held:
+            for other in {h for _, h in held} - {high}:
+                moved = {v: other if levels[n][v] == low else c for v, c in levels[n + 1].items()}
+                assert _quality(rows, moved) <= exact[n] + 1e-6
+    last = levels[len(levels)]
+    for one in set(last.values()):
+        for two in set(last.values()) - {one}:
+            assert _quality(rows, {v: one if c == two else c for v, c in last.items()}) <= exact[-1] + 1e-6
+
+
+def test_levels_of_a_graph_without_pairs(spark):
+    found, qualities = g.community_levels(spark.createDataFrame([("a", "a", 1.0)], "src string, dst string, weight double"))
+    assert [(r.node, r.level) for r in found.collect()] == [("a", 1)] and qualities == [0.0]
