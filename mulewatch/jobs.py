@@ -303,8 +303,15 @@ def _master_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Static features per labelled and test account from the dimension star join."""
-    return materialize(static.master_static_table(_tables(spark, data_dir)), "master-static")
+    """Static features per labelled and test account from the dimension star join.
+
+    The master table of labelled accounts and the static table of test
+    accounts are written with all dimension columns.
+    """
+    master = static.static_master(_tables(spark, data_dir))
+    parts = [materialize(master.where(f"is_mule is {known}"), name)
+             for known, name in (("not null", "master-labelled"), ("null", "static-test"))]
+    return parts[0].unionByName(parts[1]).select(*static.STATIC_COLUMNS)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,6 +596,28 @@ def missed_positive_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("debit_count").alias("mean_debit_count"))
 
 
+def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of mules, legitimate and unlabelled accounts side by side; the tagged transactions are written."""
+    t = _tables(spark, data_dir)
+    return labels.monthly_by_tag(materialize(labels.tag_transactions(_parse(t.transactions), t.train_labels),
+                                             "transactions-tagged"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each transaction feature of the test accounts has moved from the labelled ones."""
+    from mulewatch.plans import drift
+    t = _tables(spark, data_dir)
+    return drift.feature_drift(txn_ratio_features(spark, data_dir), t.train_labels, t.test_accounts)
+
+
+def leak_free_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch, neighbour and network risk per account, from the mules of other folds alone."""
+    from mulewatch.plans import fold_risk
+    t = _tables(spark, data_dir)
+    edges = materialize(gf.weighted(_edges(spark, data_dir)), "flow-edges")
+    return fold_risk.leak_free_features(t.train_labels, t.test_accounts, t.prior_scores, t.accounts, edges)
+
+
 def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly account snapshots from what was known by then, with the later flag as target."""
     from mulewatch.plans import panel
@@ -614,6 +643,14 @@ def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.assign_windows(_window_inputs(spark, data_dir, t.test_accounts))
 
 
+def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved in each flagged account's window, with whom; the transactions behind it are written."""
+    from mulewatch.plans import cases
+    found = materialize(cases.open_cases(assign_windows(spark, data_dir)), "cases")
+    rows = materialize(cases.case_transactions(found, parsed_rows(spark, data_dir)), "case-transactions")
+    return cases.case_files(found, rows, _tables(spark, data_dir).train_labels)
+
+
 def window_flag_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline windows from flag dates or the middle half of activity."""
     t = _tables(spark, data_dir)

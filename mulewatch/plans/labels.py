@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mulewatch.functions import parse_event_time, right_closed_bucket
 from mulewatch.operators.ordered import exact_quantiles_by, row_positions
+from mulewatch.plans.sql_snippets import PARSED_SQL
 
 KEY = "account_id"
 
@@ -264,3 +265,34 @@ def systematic_sample(transactions: DataFrame, n: int = 4) -> DataFrame:
     digits = F.regexp_extract("transaction_id", r"^TXN_([0-9]+)$", 1)
     k = F.when(digits != "", digits.try_cast("decimal(38,0)"))
     return transactions.where(k.isNotNull() & (F.pmod(k, F.lit(n)) == 0))
+
+
+def tag_transactions(parsed: DataFrame, train_labels: DataFrame) -> DataFrame:
+    """Every transaction with a tag: 1 for a mule's, 0 for a legitimate account's, -1 where there is no label."""
+    tags = train_labels.select(KEY, F.col("is_mule").alias("tag"))
+    return parsed.join(tags, on=KEY, how="left").na.fill(-1, ["tag"])
+
+
+def monthly_by_tag(tagged: DataFrame) -> DataFrame:
+    """Activity of mules, legitimate and unlabelled accounts month by month.
+
+    Rows are summed by account first, so that counting accounts needs no
+    second copy of the rows.
+    """
+    amount, kind = F.col("abs_amt"), F.col("txn_type")
+    ym = (F.year("ts") * 100 + F.month("ts")).alias("ym")
+    each = tagged.groupBy("tag", ym, KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(kind == "C", amount)).alias("credit"),
+        F.sum(F.when(kind == "D", amount)).alias("debit"), F.count(F.when((amount >= 45000) & (amount < 50000), 1)).alias("near"))
+    return each.groupBy("tag", "ym").agg(
+        F.sum("n").alias("txn_count"), F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("credit"), F.lit(0.0)).alias("credit_amt"),
+        F.coalesce(F.sum("debit"), F.lit(0.0)).alias("debit_amt"), (F.sum("near") / F.sum("n")).alias("near_50k_share"))
+
+
+MONTHLY_BY_TAG_SQL = f"""
+select coalesce(is_mule, -1) as tag, year(ts) * 100 + month(ts) as ym, count(*) as txn_count,
+  count(distinct p.account_id) as accounts, coalesce(sum(abs_amt) filter (txn_type = 'C'), 0) as credit_amt,
+  coalesce(sum(abs_amt) filter (txn_type = 'D'), 0) as debit_amt,
+  count(*) filter (abs_amt >= 45000 and abs_amt < 50000) / count(*) as near_50k_share
+from ({PARSED_SQL}) p left join train_labels l on p.account_id = l.account_id group by 1, 2
+"""
