@@ -1,12 +1,13 @@
 """Per-account state kept current as transaction files arrive.
 
-Both jobs read the transactions folder as a file stream (one file per
-micro-batch by default), parse rows like the batch jobs, and checkpoint
-their progress under the shared folder, so a restart neither loses nor
-repeats a file. Every micro-batch writes the changed accounts' current
-values as a new, epoch-numbered folder; a replayed epoch finds its folder
-committed and writes nothing again. The current table is the latest row per
-account over all epochs.
+Both jobs read the transactions folder as a file stream, parse rows like the
+batch jobs, and checkpoint their progress under the shared folder, so a
+restart neither loses nor repeats a file. Files that wait are taken together,
+up to ``BATCH_BYTES``: each batch costs jobs and rewrites the accounts it
+touches, so a backlog taken file by file would cost files times accounts.
+Every micro-batch writes the changed accounts' current values as a new,
+epoch-numbered folder; a replayed epoch finds its folder committed and writes
+nothing again. The current table is the latest row per account over all epochs.
 
 * ``counters_stream``: count, sums, first and last time are algebraic, so
   Spark's streaming aggregation holds a constant-size state per account.
@@ -27,13 +28,19 @@ from mulewatch.sources.tables import SCHEMAS
 from mulewatch.sources.transactions import parse_transactions
 
 KEY = "account_id"
+#: Size of the files that a batch takes at most, if no number of files is given.
+BATCH_BYTES = 8 << 30
 
 
-def transaction_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw transaction rows from a folder (or glob) of Parquet files, as a stream."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SCHEMAS["transactions"]).option(*limit).parquet(source)
+
+
+def transaction_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Parsed transaction rows from a folder (or glob) of Parquet files, as a stream."""
-    raw = (spark.readStream.schema(SCHEMAS["transactions"]).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(source))
-    return parse_transactions(raw)
+    return parse_transactions(landed_files(spark, source, files_per_batch))
 
 
 def _epoch_dir(out: str, epoch: int) -> str:
@@ -60,7 +67,8 @@ COUNTER_COLUMNS = ["account_id", "txn_count", "credit_count", "debit_count", "to
                    "total_debit_amt", "first_ts", "last_ts"]
 
 
-def counters_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+def counters_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                    files_per_batch: int | None = None):
     """Start the counters stream; returns the running query (call ``processAllAvailable``/``stop``)."""
     rows = transaction_stream(spark, source, files_per_batch)
     is_c, is_d = F.col("txn_type") == "C", F.col("txn_type") == "D"
