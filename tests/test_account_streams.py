@@ -3,7 +3,7 @@ import os
 import pytest
 
 from mulewatch.sources.tables import SCHEMAS
-from mulewatch.streaming.accounts import counters_stream, read_current, run_to_end
+from mulewatch.streaming.accounts import counters_stream, dormancy_stream, read_current, run_to_end
 
 DAYS = [1, 2, 9, 4, 12]
 
@@ -23,3 +23,10 @@ def test_counters_take_waiting_files_together(spark, landed, tmp_path):
     assert os.listdir(out) == ["epoch-00000000"]
     now = read_current(spark, out).first()
     assert (now.txn_count, now.total_credit_amt) == (5, 10.0)
+
+
+def test_dormancy_takes_waiting_files_together(spark, landed, tmp_path):
+    out, history = str(tmp_path / "out"), str(tmp_path / "history")
+    run_to_end(dormancy_stream(spark, landed, out, history, str(tmp_path / "checkpoint")))
+    assert os.listdir(out) == os.listdir(history) == ["epoch-00000000"]
+    assert read_current(spark, out).first().max_gap_days == 5
