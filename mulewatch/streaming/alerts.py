@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from mulewatch.sources.merge import latest_per_key
 from mulewatch.sources.runs import Runs
-from mulewatch.sources.tables import SCHEMAS
 from mulewatch.sources.transactions import parse_transactions
+from mulewatch.streaming.accounts import landed_files
 
 ID, KEY = "transaction_id", "account_id"
 DAY = 86_400
@@ -76,10 +76,11 @@ def take_batch(landed: DataFrame, state: str, batch: int) -> None:
     runs.commit(path, [f"batch {batch}"])
 
 
-def reactivation_stream(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int = 1):
+def reactivation_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
+                        files_per_batch: int | None = None):
     """Start the stream over the transaction files at ``source``; returns the running query."""
-    raw = (spark.readStream.schema(SCHEMAS["transactions"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-           .select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place")))
+    raw = landed_files(spark, source, files_per_batch).select(
+        "*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
 
     rows = parse_transactions(raw, "place").select(ID, KEY, "ts_epoch", "abs_amt", "place")
     return (rows.writeStream.option("checkpointLocation", checkpoint)

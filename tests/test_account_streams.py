@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from mulewatch.sources.runs import Runs
 from mulewatch.sources.tables import SCHEMAS
 from mulewatch.streaming.accounts import counters_stream, dormancy_stream, read_current, run_to_end
+from mulewatch.streaming.alerts import reactivation_stream
 
 DAYS = [1, 2, 9, 4, 12]
 
@@ -30,3 +32,10 @@ def test_dormancy_takes_waiting_files_together(spark, landed, tmp_path):
     run_to_end(dormancy_stream(spark, landed, out, history, str(tmp_path / "checkpoint")))
     assert os.listdir(out) == os.listdir(history) == ["epoch-00000000"]
     assert read_current(spark, out).first().max_gap_days == 5
+
+
+def test_alerts_take_waiting_files_together(spark, landed, tmp_path):
+    state = str(tmp_path / "state")
+    run_to_end(reactivation_stream(spark, landed, state, str(tmp_path / "checkpoint")))
+    runs = Runs(spark, state)
+    assert len(runs.paths) == 1 and runs.current("rows", "transaction_id").count() == 5
