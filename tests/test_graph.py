@@ -187,6 +187,12 @@ def test_modularity_and_bridges_on_odd_rows(spark, odd):
     _modularity_laws(edge_rows, parts, bridges)
 
 
+def test_communities_settle_in_few_rounds(spark, sf0001):
+    edges = gf.weighted(jobs.flow_edges(spark, sf0001))
+    _, q = g.local_moving_communities(edges, max_rounds=9)
+    assert q > 0.6
+
+
 def test_round_limits_raise_instead_of_returning_unfinished_labels(spark):
     chain = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}", 1.0) for i in range(20)], "src string, dst string, weight double")
     with pytest.raises(RuntimeError, match="max_iter"):
