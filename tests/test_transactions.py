@@ -1,6 +1,7 @@
 import pytest
 
 from mulewatch import jobs
+from mulewatch.operators.quality import duplicate_ids
 from mulewatch.plans import txn_features as txf
 from tests.oracle import assert_matches_sql
 
@@ -12,3 +13,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_matches_sql(job(spark, odd), odd, sql, key)
+
+
+def test_duplicate_ids_are_grouped_once(spark, capsys):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("b", None), ("c", 1)]
+    found = duplicate_ids(spark.createDataFrame(rows, "transaction_id string, x int"), "t")
+    found.explain()
+    assert capsys.readouterr().out.count("HashAggregate(") == 2  # partial and final
+    assert sorted(map(tuple, found.collect())) == [("t", "a", 2, True), ("t", "b", 2, False)]
