@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mulewatch import jobs
+from mulewatch.operators.ordered import time_slice
 from mulewatch.plans.money_trail import MULE_MONEY_TRAIL_SQL, mule_money_trail
 from mulewatch.plans.panel import POINT_IN_TIME_PANEL_SQL, point_in_time_panel
 from tests.oracle import assert_matches_sql
@@ -71,3 +72,8 @@ def test_trail_matches_sql(spark, sf0001):
 def test_no_mules_no_trail(spark):
     labels = spark.createDataFrame([("N2", 0, None)], LABELS)
     assert mule_money_trail(_parsed(spark, [("N1", 5, "C", "N2")]), labels).count() == 0
+
+
+def test_an_account_has_few_time_slices(spark):
+    days = spark.range(365).select((F.col("id") * 86_400).alias("t"))
+    assert days.select(time_slice()(F.col("t"))).distinct().count() <= 5
