@@ -103,7 +103,11 @@ def take_in(spark: SparkSession, folder: str, transaction_files: Sequence[str],
     owners = transactions.join(spark.read.parquet(f"{path}/side").select(ID), on=ID, how="left_semi").select(KEY)
     touched = (moved.select(KEY).unionByName(moved.select(F.col("_owner").alias(KEY))).unionByName(owners)
                .where(F.col(KEY).isNotNull()).distinct())
-    fresh = history_features(transactions.join(touched, on=KEY, how="left_semi"), side)
+    if runs.paths:
+        transactions = transactions.join(touched, on=KEY, how="left_semi")
+    else:  # the first run touches every account
+        touched = moved.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    fresh = history_features(transactions, side)
     before = runs.current("features", KEY)
     known = (touched.limit(0) if before is None else before.where("change != 'removed'")).select(
         KEY, F.lit(True).alias("_known"))

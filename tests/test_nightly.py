@@ -111,3 +111,13 @@ def test_one_night_at_a_time_equals_recomputation(spark, tmp_path):
         assert tables[0] == tables[1]
     assert {r.account_id: r.bal_max for r in nightly.feature_table(spark, state).collect()} == {a: 30.0, b: None, c: None, d: None}
     assert nightly.Runs(spark, state).current("quarantine", "transaction_id").count() == 2
+
+
+def test_first_run_takes_all_rows_without_looking_up_accounts(spark, sf0001, tmp_path, monkeypatch):
+    plans, features = [], nightly.history_features
+    monkeypatch.setattr(nightly, "history_features", lambda rows, side: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or features(rows, side))
+    files = [[os.path.join(sf0001, f"{name}.parquet") for name in names[:2]] for names in TABLES]
+    nightly.take_in(spark, str(tmp_path / "state"), *(f[:1] for f in files))
+    nightly.take_in(spark, str(tmp_path / "state"), *files)
+    assert "Join" not in plans[0] and "Join" in plans[1]
