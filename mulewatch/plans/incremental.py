@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.plans import txn_features as txf
+from mulewatch.session import by_account
 from mulewatch.sources.merge import current, refresh_features
 from mulewatch.sources.transactions import enrich_transactions, parse_transactions
 
@@ -32,9 +33,10 @@ FEATURE_COLUMNS = txf.AMOUNT_COLUMNS + txf.COUNTERPARTY_COLUMNS[1:]
 
 def account_features(transactions: DataFrame, side: DataFrame) -> DataFrame:
     """Amount statistics plus counterparty split per account, from raw transaction rows."""
-    parsed = parse_transactions(transactions)
-    amounts = txf.txn_amount_stats(enrich_transactions(parsed, side))
-    return amounts.join(txf.counterparty_split(parsed), on=KEY, how="left").select(*FEATURE_COLUMNS)
+    # Side rows only repeat transactions here, which neither distinct counts nor maxima notice.
+    rows = by_account(enrich_transactions(parse_transactions(transactions), side).select(
+        KEY, "ts_epoch", "amount", "abs_amt", "txn_type", "counterparty_id"), "account-history")
+    return txf.txn_amount_stats(rows).join(txf.counterparty_split(rows), on=KEY, how="left").select(*FEATURE_COLUMNS)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -66,6 +68,8 @@ def refresh_account_features(spark: SparkSession, table: str, transaction_files:
     affected = _union(touched) if touched else all_tx.select(KEY).limit(0)
 
     def recompute(accounts: DataFrame) -> DataFrame:
+        if not done:  # every account is touched
+            return account_features(all_tx, all_side)
         a = accounts.select(F.col(KEY).alias("_touched"))
         rows = all_tx.join(a, all_tx[KEY].eqNullSafe(a["_touched"]), how="left_semi")
         return account_features(rows, all_side)

@@ -55,3 +55,11 @@ def test_refresh_matches_full_recompute(spark, tmp_path):
     assert current(spark, table)[2] == folder
     assert sorted(processed) == ["side-1", "side-2", "tx-1", "tx-2"]
     pd.testing.assert_frame_equal(again, after, check_dtype=False)
+
+
+def test_side_rows_are_attached_once(spark):
+    rows = spark.createDataFrame([("t1", "a", "2024-01-01 10:00:00", None, "ATM", 5.0, "C", "x")], TX)
+    side = spark.createDataFrame([("t1", 1.0, None, None, None), ("t1", 2.0, None, None, None)], SIDE)
+    found = account_features(rows, side)
+    assert "transaction_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert (found.first().txn_count, found.first().n_unique_cp) == (2, 1)
