@@ -90,50 +90,78 @@ def _missing(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _classes(found: np.ndarray, key: int, percent: int) -> Iterator[tuple[int, int]]:
+    """The size classes in which a set can have partners, its own first, and the set's number in each."""
+    n = len(found)
+    for kind in range(n.bit_length(), (100 * n // percent).bit_length() + 1):
+        yield kind, int(mix(np.array([key], np.int64).view(np.uint64) + np.uint64(kind)).view(np.int64)[0])
+
+
+def _most_sent(n: int, kind: int, percent: int) -> int:
+    """How many first shingles a set of ``n`` sends in a size class; smaller sets only equal each other and send none."""
+    if (100 - percent) * n < percent:
+        return 0
+    return n if kind <= WHOLE else min(n, _missing(n, percent) + int(SPARE * (1 << (kind - 1))))
+
+
+def _slots(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """A row per document, and one more where a partner can be of the next size class."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
         for batch in slices(batches, "text", SLICE_BYTES):
             rows = []
             for doc_id, row, found in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(),
                                           shingle_sets(batch.column("text"), size)):
                 n, key = len(found), _set_key(found)
-                own, other = n.bit_length(), (100 * n // percent).bit_length()
-                for kind in range(own, other + 1):
-                    slot = int(mix(np.array([key], np.int64).view(np.uint64) + np.uint64(kind)).view(np.int64)[0])
-                    first = None
-                    if (100 - percent) * n >= percent and slot not in sent:  # smaller sets only equal each other
+                rows += [(doc_id, row, n, key, slot, kind == n.bit_length(), _most_sent(n, kind, percent))
+                         for kind, slot in _classes(found, key, percent)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 5, pa.bool_(), pa.int64()))],
+                names=["doc_id", "row", "n_shingles", "set_key", "slot", "own", "sent"])
+
+    return docs.mapInArrow(
+        read, "doc_id long, row long, n_shingles long, set_key long, slot long, own boolean, sent long")
+
+
+def _tokens(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """slot and token: the first shingles of each set, read from the texts again.
+
+    They take as much room as the texts, so they are shuffled but never written.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
+        for batch in slices(batches, "text", SLICE_BYTES):
+            slots, tokens = [], [np.zeros(0, np.uint64)]
+            for found in shingle_sets(batch.column("text"), size):
+                for kind, slot in _classes(found, _set_key(found), percent):
+                    most = _most_sent(len(found), kind, percent)
+                    if most and slot not in sent:
                         if len(sent) >= REMEMBERED:
                             sent.clear()
                         sent.add(slot)
-                        most = n if kind <= WHOLE else _missing(n, percent) + int(SPARE * (1 << (kind - 1)))
-                        first = mix(found[:most] + np.uint64(kind)).view(np.int64)
-                    rows.append((doc_id, row, n, key, slot, kind == own, first))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 5, pa.bool_(), pa.list_(pa.int64())))],
-                names=["doc_id", "row", "n_shingles", "set_key", "slot", "own", "first"])
+                        slots.append(np.full(most, slot, np.int64))
+                        tokens.append(mix(found[:most] + np.uint64(kind)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *slots])),
+                                              pa.array(np.concatenate(tokens).view(np.int64))], names=["slot", "token"])
 
-    return docs.mapInArrow(
-        read, "doc_id long, row long, n_shingles long, set_key long, slot long, own boolean, first array<long>")
+    return docs.select("text").mapInArrow(read, "slot long, token long")
 
 
-def _lists(prefixes: DataFrame, percent: int) -> DataFrame:
+def _lists(slots: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """token, set_key, n_shingles, common, turn: sets that share one of their rarest first shingles.
 
     ``common`` is how many of a set's shingles others can have at most, known
     where whole sets were sent.
     """
-    slots = prefixes.where("first is not null")
     # A slot that several tasks sent is told apart where its shingles meet, so that whole prefixes never travel.
-    tokens = slots.select("slot", F.explode("first").alias("token")).repartition("token").dropDuplicates(["token", "slot"])
+    tokens = tokens.repartition("token").dropDuplicates(["token", "slot"])
     shared = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1")
     of_slot = Window.partitionBy("slot")
     rare = (shared.withColumn("place", F.row_number().over(of_slot.orderBy("sets", "token")))
             .withColumn("shared", F.count("*").over(of_slot)))
     missing = F.col("n_shingles") - F.ceil(F.lit(percent) * F.col("n_shingles") / 100)
-    sizes = slots.select("slot", "set_key", "n_shingles", F.size("first").alias("sent")).dropDuplicates(["slot"])
+    sizes = slots.where("sent > 0").select("slot", "set_key", "n_shingles", "sent").dropDuplicates(["slot"])
     chosen = (rare.join(sizes, "slot").where(F.col("place") <= missing + 1 - (F.col("sent") - F.col("shared")))
               .select("token", "set_key", "n_shingles",
                       F.when(F.col("sent") == F.col("n_shingles"), F.col("shared")).otherwise(F.col("n_shingles")).alias("common")))
@@ -371,10 +399,9 @@ def _grouped_rows(docs: DataFrame, size: int, percent: int, doc_id: str, text: s
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        _row_key(doc_id, text).alias("row"))
     work = Workspace()
-    prefixes = work.write(_prefixes(docs, size, percent), "shingle-prefixes")
-    rows = work.write(prefixes.where("own").select("doc_id", "row", "n_shingles", "set_key"), "shingle-rows")
-    lists = work.write(_lists(prefixes, percent), "shingle-lists")
-    work.remove(prefixes)
+    slots = work.write(_slots(docs, size, percent), "shingle-slots")
+    rows = slots.where("own").select("doc_id", "row", "n_shingles", "set_key")
+    lists = work.write(_lists(slots, _tokens(docs, size, percent), percent), "shingle-lists")
     found = rows.withColumnRenamed("set_key", "part")
     if not lists.isEmpty():
         sets = work.write(_sets(docs, rows, lists, size, percent), "shingle-sets")

@@ -1,5 +1,7 @@
+import os
 import random
 from itertools import combinations
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +119,20 @@ def test_last_shingles_rule_out_no_link(percent):
     both = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
     linked = (100 * both >= percent * (size[:, None] + size - both)) & ~np.eye(len(sets), dtype=bool)
     assert linked.any() and not (linked.any(axis=1) & ~fits).any() and not fits.all()
+
+
+def test_shingles_of_texts_without_copies_are_not_written(spark, monkeypatch):
+    written = []
+
+    class Measured(shingle_join.Workspace):
+        def write(self, df, name):
+            table = super().write(df, name)
+            written.extend(os.path.getsize(urlparse(f).path) for f in table.inputFiles())
+            return table
+
+    monkeypatch.setattr(shingle_join, "Workspace", Measured)
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.randrange(10 ** 6)}" for _ in range(240)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert {(r.doc_id, r.n_shingles) for r in near_groups(docs).collect()} == {(i, 238) for i in range(300)}
+    assert sum(written) < sum(map(len, texts)) / 4
