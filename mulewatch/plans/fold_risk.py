@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mulewatch.operators.graph import neighbours, nodes_of
-from mulewatch.session import materialize
+from mulewatch.session import in_buckets, materialize
 
 KEY = "account_id"
 #: Stands for "no fold".
@@ -35,7 +35,8 @@ def mule_exposure(edges: DataFrame, mules: DataFrame, folds: list[int], rounds:
     """
     edges = edges.where("weight > 0")
     strength = edges.groupBy("src").agg(F.sum("weight").alias("_s"))
-    paths = materialize(edges.join(strength, on="src").select("src", "dst", (F.col("weight") / F.col("_s")).alias("_p")), "money-paths")
+    paths = in_buckets(edges.join(strength, on="src").select("src", "dst", (F.col("weight") / F.col("_s")).alias("_p")),
+                       "src", "money-paths")
     return _spread(paths, mules, strength, folds, rounds, follow)
 
 
@@ -46,17 +47,18 @@ def _spread(paths: DataFrame, mules: DataFrame, strength: DataFrame, folds: list
     def per_fold(value) -> Column:
         return F.struct(*[value(i, f).alias(f"f{i}") for i, f in enumerate(folds)])
 
-    start = per_fold(lambda i, f: F.when(F.col("fold") != f, 1.0 / max(1, outside[f])).otherwise(0.0))
+    def start(f: int) -> Column:
+        return F.when(F.col("fold") != f, 1.0 / max(1, outside[f])).otherwise(0.0)
+
     nodes = paths.select(F.col("src").alias("node")).union(paths.select("dst")).union(mules.select("node")).distinct()
     x = materialize(nodes.join(mules, on="node", how="left").join(strength.select(F.col("src").alias("node"), "_s"), on="node", how="left")
-                    .select("node", start.alias("s"), start.alias("x"), F.col("_s").isNull().alias("ends")), "exposure")
+                    .select("node", "fold", per_fold(lambda i, f: start(f)).alias("x"), F.col("_s").isNull().alias("ends")), "exposure")
     for _ in range(rounds):
         held = x.where("ends").agg(*[F.coalesce(F.sum(f"x.f{i}"), F.lit(0.0)) for i in range(len(folds))]).first()
-        passed = paths.join(x.select(F.col("node").alias("src"), "x"), on="src").groupBy(F.col("dst").alias("node")).agg(
+        passed = paths.join(x.where("not ends").select(F.col("node").alias("src"), "x"), on="src").groupBy(F.col("dst").alias("node")).agg(
             *[F.sum(F.col("_p") * F.col(f"x.f{i}")).alias(f"_c{i}") for i in range(len(folds))])
-        step = per_fold(lambda i, f: follow * (F.coalesce(f"_c{i}", F.lit(0.0)) + held[i] * F.col(f"s.f{i}"))
-                        + (1 - follow) * F.col(f"s.f{i}"))
-        x = materialize(x.join(passed, on="node", how="left").select("node", "s", step.alias("x"), "ends"), "exposure")
+        step = per_fold(lambda i, f: follow * (F.coalesce(f"_c{i}", F.lit(0.0)) + held[i] * start(f)) + (1 - follow) * start(f))
+        x = materialize(x.join(passed, on="node", how="left").select("node", "fold", step.alias("x"), "ends"), "exposure")
     pairs = F.array(*[F.struct(F.lit(f).alias("fold"), F.col(f"x.f{i}").alias("exposure")) for i, f in enumerate(folds)])
     return x.select("node", F.inline(pairs))
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from mulewatch.plans import fold_risk
 from mulewatch.plans.fold_risk import leak_free_features
 
 NAMES = [f"N{i}" for i in range(24)]
@@ -61,3 +62,21 @@ def test_labels_of_a_fold_don_t_reach_it(spark):
     turned = {n: 1 - y if folds.get(n) == 1 else y for n, y in labels.items()}
     one, two = (_run(spark, edges, y, folds, branches) for y in (labels, turned))
     assert all(one[n] == two[n] for n in NAMES if folds.get(n) == 1) and one != two
+
+
+def test_money_paths_stay_in_place_when_joined(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(fold_risk, "_spread", lambda paths, *_: taken.append(paths))
+    edges = [("a", "b", 1.0), ("a", "c", 3.0), ("b", "c", 2.0), ("c", "a", 0.0)]
+    fold_risk.mule_exposure(spark.createDataFrame(edges, "src string, dst string, weight double"), None, [])
+    [paths] = taken
+    assert sorted(map(tuple, paths.collect())) == [("a", "b", 0.25), ("a", "c", 0.75), ("b", "c", 1.0)]
+    held = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "src string, x double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = paths.join(held, on="src")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert joined.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
