@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: Text handed back to Spark per output batch, so that very long texts never
-#: pile up in one batch.
-BATCH_BYTES = 8 << 20
+#: pile up in one batch. A worker holds a batch several times over and keeps
+#: that memory for later tasks.
+BATCH_BYTES = 1 << 20
 
 
 def texts(column: pa.Array) -> list[str]:

@@ -4,19 +4,19 @@ A merge model joins, again and again, the adjacent pair whose union has the
 best score. The same tokens can be found from left to right without a merge
 queue: a token sequence is the merge result exactly when each adjacent pair
 of tokens, merged anew on its own, stays as it is. The encoder takes the
-longest vocabulary match at a position (found by an Aho-Corasick automaton),
+longest vocabulary match at a position (found in a trie),
 checks it against the token before it, falls back to shorter matches, and
 steps back when none fits; a bit field of failed positions keeps it from
 trying a dead end twice.
 
 White space never stands behind another character inside a piece, so a text
-splits into runs that encode on their own; frequent runs are remembered.
+splits into runs that encode on their own; recent runs are remembered.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,13 +30,39 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from mulewatch.llm.arrow import slices, texts
 
 SPACE = "▁"
-#: Runs and token pairs remembered by each Python worker.
-REMEMBERED_RUNS = 400_000
+#: Runs, and token pairs, that each Python worker remembers at most.
+REMEMBERED_RUNS = 200_000
 REMEMBERED_PAIRS = 400_000
+#: Characters of the longest run that is remembered.
+LONGEST_RUN = 64
 
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
 
+class Recent(dict):
+    """Values that ``make`` gave for the keys used last, ``most`` at most.
+
+    When half of them have come in, those not used since the last such time
+    are forgotten. So frequent keys stay and memory holds few rare ones.
+    """
+
+    def __init__(self, make: Callable, most: int):
+        super().__init__()
+        self.make, self.half = make, most // 2
+        self.before: dict = {}
+
+    def __missing__(self, key):
+        value = self.before.pop(key, None)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST_RUN:
+            if len(self) >= self.half:
+                self.before = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PieceEncoder:
     """Encodes like the library does, without begin or end ids or sampling.
 
@@ -61,41 +87,28 @@ class PieceEncoder:
         self.characters = set(chain.from_iterable(self.ids))
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("pieces with inner spaces are not supported")
-        self.automaton = ahocorasick.Automaton()
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+            self.trie.add_word(piece)
+        self.pieces = {p: p for p in self.ids}  # so that what is remembered shares its strings
+        self.longest = max(map(len, self.ids))
         #: Newlines end a run where no piece holds one.
         self.runs = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if "\n" not in self.characters
                                else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.seen: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.seen = Recent(self._run, REMEMBERED_RUNS)
+        self.fits = Recent(self._fits, REMEMBERED_PAIRS)
         self.shorter: dict[str, str | None] = {}
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
         runs = self.runs.findall(SPACE + text.replace(" ", SPACE))
-        seen = self.seen
-        try:
-            return list(chain.from_iterable(map(seen.__getitem__, runs)))
-        except KeyError:
-            pass
-        out: list[int] = []
-        for run in runs:
-            ids = seen.get(run)
-            if ids is None:
-                ids = self._run(run)
-                if len(run) <= 64:
-                    if len(seen) >= REMEMBERED_RUNS:
-                        seen.clear()
-                    seen[run] = ids
-            out.extend(ids)
-        return out
+        return np.frombuffer(b"".join(map(self.seen.__getitem__, runs)), np.int32).tolist()
 
-    def _run(self, run: str) -> tuple[int, ...]:
+    def _run(self, run: str) -> bytes:
+        """The run's ids as 32-bit numbers, which take less room than a tuple."""
         if self.characters.issuperset(run):
-            return tuple(map(self.ids.__getitem__, self._backtrack(run)))
+            return np.array([self.ids[p] for p in self._backtrack(run)], np.int32).tobytes()
         out: list[int] = []  # unknown characters never merge, so they cut the run
         known = ""
         for c in run:
@@ -109,22 +122,19 @@ class PieceEncoder:
             out.extend([self.unknown] if None in raw else raw)
         if known:
             out.extend(map(self.ids.__getitem__, self._backtrack(known)))
-        return tuple(out)
+        return np.array(out, np.int32).tobytes()
 
     def _backtrack(self, run: str) -> list[str]:
         size = len(run)
-        longest: list[str | None] = [None] * size
-        for end, piece in self.automaton.iter(run):  # ends ascend, so the last match is the longest
-            longest[end + 1 - len(piece)] = piece
         possible = bytearray(b"\1") * (size + 1)
         out: list[str] = []
-        at, piece = 0, longest[0]
+        at, piece = 0, self._longest_at(run, 0)
         while at < size:
             end = at + len(piece)
-            if possible[end] and (not out or self._fits(out[-1], piece)):
+            if possible[end] and (not out or self.fits[out[-1], piece]):
                 out.append(piece)
                 at = end
-                piece = longest[at] if at < size else None
+                piece = self._longest_at(run, at) if at < size else None
                 continue
             piece = self._next_shorter(piece)
             while piece is None:
@@ -134,32 +144,34 @@ class PieceEncoder:
                 piece = self._next_shorter(last)
         return out
 
+    def _longest_at(self, run: str, at: int) -> str:
+        start = run[at:at + self.longest]
+        start = start[:self.trie.longest_prefix(start)]
+        return self.pieces.get(start) or self._next_shorter(start)
+
     def _next_shorter(self, piece: str) -> str | None:
-        """The longest piece that this piece starts with, other than itself."""
+        """The longest piece that this text starts with, other than itself."""
         if piece not in self.shorter:
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1)
                                         if piece[:n] in self.ids), None)
         return self.shorter[piece]
 
-    def _fits(self, left: str, right: str) -> bool:
-        pair = left, right
-        fits = self.pairs.get(pair)
-        if fits is None:
-            if len(self.pairs) >= REMEMBERED_PAIRS:
-                self.pairs.clear()
-            fits = self.pairs[pair] = self.merge(left + right) == [left, right]
-        return fits
+    def _fits(self, pair: tuple[str, str]) -> bool:
+        return self.merge("".join(pair)) == [*pair]
 
     def merge(self, text: str) -> list[str]:
         """The definition itself: join the best-scored pair, leftmost first, until none is left."""
-        parts, scores = list(text), self.scores
-        while True:
-            joined = [scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in joined if s is not None), default=None)
-            if best is None:
-                return parts
+        parts, score, none = list(text), self.scores.get, float("-inf")
+        joined = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > none:
             i = joined.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i:
+                joined[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(joined):
+                joined[i] = score(parts[i] + parts[i + 1], none)
+        return parts
 
 
 @lru_cache(maxsize=2)

@@ -68,11 +68,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, passes: i
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     weights, bias = np.zeros(1 << BITS), 0.0
     dual = np.zeros(len(rows))
-    scaled = {i: ratio[rows[i]] / math.sqrt(max(len(rows[i]), 1)) for i in train}
     share = np.bincount(labels[train], minlength=2) / max(len(train), 1)
     for _ in range(passes):
         for i in rng.permutation(train):
-            y, x = 2 * labels[i] - 1, scaled[i]
+            y, x = 2 * labels[i] - 1, ratio[rows[i]] / math.sqrt(max(len(rows[i]), 1))
             most = cost * 0.5 / max(share[labels[i]], 1e-9)
             slack = 1 - y * (weights[rows[i]] @ x + bias)
             step = min(most, max(0.0, dual[i] + slack / (x @ x + 1))) - dual[i]
@@ -126,8 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_
                                              names=["id", "label", "found"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = sorted(zip(*(sum((b.column(i).to_pylist() for b in found), []) for i in range(3)))
-                      if (found := list(batches)) else [])
+        read = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         y = np.array([x[1] for x in read], int)
         m = fit([np.frombuffer(x[2], np.int32) for x in read], y) if len(set(y)) == 2 else constant_model(y)
         yield pa.RecordBatch.from_pydict({"weights": [m.weights.tobytes()], "bias": [float(m.bias)],

@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mulewatch.llm import jobs
-from mulewatch.llm.quality import fit_quality, score_quality
+from mulewatch.llm.quality import BITS, fit, fit_quality, score_quality
 
 DOCS = "doc_id long, text string"
 
@@ -52,3 +53,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert scored.columns == ["doc_id", "text", "score"] and len(found) == 203
     by_text = {r.text: r.score for r in found}
     assert min(by_text[t] for _, t, q in rows if q) > max(by_text[t] for _, t, q in rows if not q)
+
+
+def test_fit_takes_less_memory_than_its_rows():
+    rng = np.random.default_rng(1)
+    rows = [np.sort(rng.choice(1 << BITS, 20_000, replace=False)).astype(np.int32) for _ in range(300)]
+    tracemalloc.start()
+    fit(rows, np.arange(300) % 2, passes=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(r.nbytes for r in rows)
